@@ -121,3 +121,67 @@ def channel_timeline(spark: SparkSession, tables_dir: str, channel_id: str | Non
     # lets the filter reach the Parquet scan.
     one = polls.where(F.col("channel_id") == F.lit(channel_id))
     return channel_series(clean_channel_polls(one), channel_id)
+
+
+# ---------------------------------------------------------------- reference SQL
+# The channel rules in SQL over a ``channel_polls`` view, for the tests.
+
+CLEAN_CHANNELS_SQL = """
+WITH o AS (
+  SELECT *, row_number() OVER w AS rn,
+    lag(view_count) OVER w AS v1, lag(view_count, 2) OVER w AS v2,
+    lag(subscriber_count) OVER w AS s1, lag(subscriber_count, 2) OVER w AS s2,
+    lag(video_count) OVER w AS n1, lag(video_count, 2) OVER w AS n2,
+    lag(channel_name) OVER w AS name1, lag(description) OVER w AS desc1,
+    lag(published_at) OVER w AS pub1
+  FROM channel_polls
+  WINDOW w AS (PARTITION BY channel_id ORDER BY extraction_time ASC NULLS FIRST, fetch_id)
+)
+SELECT fetch_id, extraction_time, channel_id,
+  coalesce(channel_name, name1, 'unknown') AS channel_name,
+  coalesce(description, desc1, 'unknown') AS description,
+  coalesce(published_at, pub1) AS published_at,
+  coalesce(view_count, v1, 0) AS view_count,
+  coalesce(subscriber_count, s1, 0) AS subscriber_count,
+  coalesce(video_count, n1, 0) AS video_count,
+  landed_at,
+  coalesce(view_count, v1) - CASE WHEN rn = 1 THEN 0 ELSE coalesce(v1, v2) END AS view_change,
+  coalesce(subscriber_count, s1) - CASE WHEN rn = 1 THEN 0 ELSE coalesce(s1, s2) END
+    AS subscriber_change,
+  coalesce(video_count, n1) - CASE WHEN rn = 1 THEN 0 ELSE coalesce(n1, n2) END AS video_change
+FROM o
+"""
+
+CLEANED_CHANNEL_ROWS_SQL = f"""
+SELECT fetch_id, extraction_time, channel_id, channel_name, description, published_at,
+       view_count, subscriber_count, video_count, landed_at
+FROM ({CLEAN_CHANNELS_SQL}) c
+"""
+
+CHANNEL_CHANGES_SQL = f"""
+SELECT fetch_id, extraction_time, channel_id, view_count, subscriber_count, video_count,
+       view_change, subscriber_change, video_change
+FROM ({CLEAN_CHANNELS_SQL}) c
+"""
+
+LATEST_CHANNELS_SQL = f"""
+SELECT channel_id, extraction_time, fetch_id, channel_name, description, published_at,
+       view_count, subscriber_count, video_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY channel_id
+                               ORDER BY extraction_time DESC, fetch_id DESC) AS r
+  FROM ({CLEAN_CHANNELS_SQL}) c) x WHERE r = 1
+"""
+
+TOP_CHANNELS_SQL = f"""
+SELECT channel_id, channel_name, max(view_count) // 100 AS max_views_h,
+       max(subscriber_count) AS max_subscribers, max(video_count) AS max_videos
+FROM ({CLEAN_CHANNELS_SQL}) c GROUP BY channel_id, channel_name
+ORDER BY max_views_h DESC, channel_id, channel_name LIMIT 10
+"""
+
+CHANNEL_TIMELINE_SQL = f"""
+SELECT extraction_time AS time, channel_id, subscriber_count, view_count, video_count
+FROM ({CLEAN_CHANNELS_SQL}) c
+WHERE channel_id = (SELECT channel_id FROM channel_polls GROUP BY channel_id
+                    ORDER BY count(*) DESC, channel_id LIMIT 1)
+"""

@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from snapcount.functions import hundreds, utc_date, utc_hour, utc_truncate
 from snapcount.operators.topk import top_k, top_k_per_group
 from snapcount.plans.channels import busiest_key
-from snapcount.plans.video_stats import enrich_videos, latest_per_video
+from snapcount.plans.video_stats import VIDEO_STATS_SQL, enrich_videos, latest_per_video
 from snapcount.sources.tables import video_polls
 
-PEAK_ORDER = [F.col("max_views_h").desc_nulls_last(), F.col("video_id").asc_nulls_last(),
-              F.col("title").asc_nulls_last()]
+def peak_order():
+    """Ranking of peak groups: views in hundreds desc, then id (NULL last), then title."""
+    return [F.col("max_views_h").desc_nulls_last(), F.col("video_id").asc_nulls_last(),
+            F.col("title").asc_nulls_last()]
 
 
 def timeline(stats: DataFrame, video_id: str) -> DataFrame:
@@ -46,14 +48,14 @@ def peaks(stats: DataFrame, groups=("video_id", "title")) -> DataFrame:
 
 
 def top_video_groups(stats: DataFrame, k: int = 10) -> DataFrame:
-    ranked = top_k(peaks(stats).withColumn("max_views_h", hundreds("max_views")), PEAK_ORDER, k)
+    ranked = top_k(peaks(stats).withColumn("max_views_h", hundreds("max_views")), peak_order(), k)
     return ranked.select("video_id", "title", "max_views_h", "max_likes", "max_comments")
 
 
 def top_video_groups_per_channel(stats: DataFrame, k: int = 10) -> DataFrame:
     grouped = peaks(stats, ("channel_id", "video_id", "title")).withColumn(
         "max_views_h", hundreds("max_views"))
-    ranked = top_k_per_group(grouped, ["channel_id"], PEAK_ORDER, k)
+    ranked = top_k_per_group(grouped, ["channel_id"], peak_order(), k)
     return ranked.select("channel_id", "video_id", "title", "max_views_h",
                          "max_likes", "max_comments", "rank")
 
@@ -161,3 +163,84 @@ def approx_engagement_quantiles_per_channel(spark: SparkSession, tables_dir: str
             .agg(F.count(F.lit(1)).alias("videos"), q.alias("_q"))
             .select("channel_id", "videos", F.col("_q")[0].alias("q1"),
                     F.col("_q")[1].alias("q2"), F.col("_q")[2].alias("q3")))
+
+
+def newest_videos(polls: DataFrame, n: int = 15) -> DataFrame:
+    """Each channel's n most recently published videos (ties by id), ranked from 1."""
+    pairs = (polls.where(F.col("channel_id").isNotNull() & F.col("video_id").isNotNull())
+             .groupBy("channel_id", "video_id")
+             .agg(F.max("publish_date").alias("publish_date"))
+             .where(F.col("publish_date").isNotNull()))
+    ranked = top_k_per_group(pairs, ["channel_id"], [F.col("publish_date").desc(),
+                                                     F.col("video_id").asc()], n)
+    return ranked.select("channel_id", "video_id", "publish_date", "rank")
+
+
+def most_recent_videos(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFrame:
+    return newest_videos(video_polls(spark, tables_dir), n)
+
+
+# ---------------------------------------------------------------- reference SQL
+# The panels written in SQL over the video_stats reference query; UTC hours
+# and days are taken from epoch seconds so the session time zone is irrelevant.
+
+_HOUR = "to_timestamp(floor(epoch(extraction_time) / 3600) * 3600)"
+_DAY = "to_timestamp(floor(epoch(extraction_time) / 86400) * 86400)"
+
+ENGAGEMENT_TREND_SQL = f"""
+SELECT {_HOUR} AS time, avg(like_rate) AS avg_like_rate, avg(comment_rate) AS avg_comment_rate
+FROM ({VIDEO_STATS_SQL}) s GROUP BY 1
+"""
+
+ENGAGEMENT_TREND_DAILY_SQL = f"""
+SELECT {_DAY} AS time, avg(like_rate) AS avg_like_rate, avg(comment_rate) AS avg_comment_rate
+FROM ({VIDEO_STATS_SQL}) s GROUP BY 1
+"""
+
+ENGAGEMENT_TREND_PER_CHANNEL_SQL = f"""
+SELECT channel_id, {_HOUR} AS time, avg(like_rate) AS avg_like_rate,
+       avg(comment_rate) AS avg_comment_rate, count(*) AS polls
+FROM ({VIDEO_STATS_SQL}) s GROUP BY 1, 2
+"""
+
+PEAK_COUNTERS_SQL = f"""
+SELECT video_id, title, max(view_count) AS max_views, max(like_count) AS max_likes,
+       max(comment_count) AS max_comments, count(*) AS polls
+FROM ({VIDEO_STATS_SQL}) s GROUP BY video_id, title
+"""
+
+TOP_VIDEOS_SQL = f"""
+SELECT video_id, title, max(view_count) // 100 AS max_views_h, max(like_count) AS max_likes,
+       max(comment_count) AS max_comments
+FROM ({VIDEO_STATS_SQL}) s GROUP BY video_id, title
+ORDER BY max_views_h DESC, video_id ASC NULLS LAST, title ASC NULLS LAST LIMIT 10
+"""
+
+TOP_VIDEOS_PER_CHANNEL_SQL = f"""
+SELECT * FROM (
+  SELECT channel_id, video_id, title, max_views_h, max_likes, max_comments,
+         CAST(row_number() OVER (PARTITION BY channel_id ORDER BY max_views_h DESC,
+              video_id ASC NULLS LAST, title ASC NULLS LAST) AS INTEGER) AS rank
+  FROM (SELECT channel_id, video_id, title, max(view_count) // 100 AS max_views_h,
+               max(like_count) AS max_likes, max(comment_count) AS max_comments
+        FROM ({VIDEO_STATS_SQL}) s GROUP BY channel_id, video_id, title) g
+) r WHERE rank <= 10
+"""
+
+VIDEO_TIMELINE_SQL = f"""
+SELECT extraction_time AS time, video_id, like_count, comment_count
+FROM ({VIDEO_STATS_SQL}) s
+WHERE video_id = (SELECT video_id FROM video_polls WHERE video_id IS NOT NULL
+                  GROUP BY video_id ORDER BY count(*) DESC, video_id LIMIT 1)
+"""
+
+MOST_RECENT_VIDEOS_SQL = """
+SELECT channel_id, video_id, publish_date, rank FROM (
+  SELECT channel_id, video_id, publish_date,
+         CAST(row_number() OVER (PARTITION BY channel_id ORDER BY publish_date DESC, video_id)
+              AS INTEGER) AS rank
+  FROM (SELECT channel_id, video_id, max(publish_date) AS publish_date FROM video_polls
+        WHERE channel_id IS NOT NULL AND video_id IS NOT NULL GROUP BY 1, 2) p
+  WHERE publish_date IS NOT NULL
+) r WHERE rank <= 15
+"""

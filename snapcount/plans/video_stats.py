@@ -193,3 +193,65 @@ SELECT fetch_id, extraction_time, video_id, channel_id,
   landed_at
 FROM filled
 """
+
+FILL_FORWARD_VIDEOS_SQL = """
+WITH o AS (
+  SELECT *, row_number() OVER w AS rn,
+    last_value(title IGNORE NULLS) OVER wu AS tf, last_value(publish_date IGNORE NULLS) OVER wu AS pf,
+    last_value(view_count IGNORE NULLS) OVER wu AS vf,
+    last_value(like_count IGNORE NULLS) OVER wu AS lf,
+    last_value(comment_count IGNORE NULLS) OVER wu AS cf,
+    last_value(view_count IGNORE NULLS) OVER wb AS vb,
+    last_value(like_count IGNORE NULLS) OVER wb AS lb,
+    last_value(comment_count IGNORE NULLS) OVER wb AS cb
+  FROM video_polls
+  WINDOW w AS (PARTITION BY video_id ORDER BY extraction_time ASC NULLS FIRST, fetch_id),
+         wu AS (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         wb AS (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT fetch_id, extraction_time, video_id, channel_id, coalesce(tf, 'unknown') AS title,
+  pf AS publish_date, coalesce(vf, 0) AS view_count, coalesce(lf, 0) AS like_count,
+  coalesce(cf, 0) AS comment_count,
+  vf - CASE WHEN rn = 1 THEN 0 ELSE vb END AS view_change,
+  lf - CASE WHEN rn = 1 THEN 0 ELSE lb END AS like_change,
+  cf - CASE WHEN rn = 1 THEN 0 ELSE cb END AS comment_change,
+  CAST(coalesce(lf, 0) AS DOUBLE) / NULLIF(coalesce(vf, 0), 0) AS like_rate,
+  CAST(coalesce(cf, 0) AS DOUBLE) / NULLIF(coalesce(vf, 0), 0) AS comment_rate,
+  CAST(coalesce(lf, 0) + coalesce(cf, 0) AS DOUBLE) / NULLIF(coalesce(vf, 0), 0) AS engagement_rate,
+  landed_at
+FROM o
+"""
+
+DEDUPE_THEN_ENRICH_SQL = VIDEO_STATS_SQL.replace(
+    "FROM video_polls",
+    "FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id, extraction_time "
+    "ORDER BY fetch_id) AS dedupe_rank FROM video_polls) d WHERE dedupe_rank = 1) video_polls")
+
+ENRICH_DATE_RANGE_SQL = f"""
+SELECT * FROM ({VIDEO_STATS_SQL}) s
+WHERE extraction_time >= TIMESTAMPTZ '2026-02-10 00:00:00+00'
+  AND extraction_time < TIMESTAMPTZ '2026-02-12 00:00:00+00'
+"""
+
+COUNTER_REGRESSIONS_SQL = f"""
+SELECT fetch_id, video_id, extraction_time, view_change, like_change, comment_change
+FROM ({VIDEO_STATS_SQL}) s WHERE view_change < 0 OR like_change < 0 OR comment_change < 0
+"""
+
+DAILY_VIEW_GAINS_SQL = f"""
+SELECT video_id,
+  CAST(to_timestamp(floor(epoch(extraction_time) / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day,
+  CAST(sum(view_change) AS BIGINT) AS view_gain, CAST(sum(like_change) AS BIGINT) AS like_gain,
+  CAST(sum(comment_change) AS BIGINT) AS comment_gain, count(*) AS polls
+FROM ({VIDEO_STATS_SQL}) s WHERE video_id IS NOT NULL AND extraction_time IS NOT NULL
+GROUP BY 1, 2
+"""
+
+LATEST_VIDEOS_SQL = f"""
+SELECT video_id, channel_id, extraction_time, fetch_id, title, view_count, like_count,
+       comment_count, engagement_rate FROM (
+  SELECT *, row_number() OVER (PARTITION BY video_id
+                               ORDER BY extraction_time DESC, fetch_id DESC) AS r
+  FROM ({VIDEO_STATS_SQL}) s WHERE video_id IS NOT NULL AND extraction_time IS NOT NULL) x
+WHERE r = 1
+"""
