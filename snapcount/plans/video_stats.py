@@ -17,7 +17,7 @@ One row out per row in; repeated deliveries are kept (see
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -114,8 +114,8 @@ def enrich_window(polls: DataFrame, start: datetime, end: datetime,
 
 
 def enrich_date_range(spark: SparkSession, tables_dir: str,
-                      start: datetime = datetime(2026, 2, 10),
-                      end: datetime = datetime(2026, 2, 12)) -> DataFrame:
+                      start: datetime = datetime(2026, 2, 10, tzinfo=timezone.utc),
+                      end: datetime = datetime(2026, 2, 12, tzinfo=timezone.utc)) -> DataFrame:
     """Enriched stats for [start, end) only, fills and changes reaching back before start."""
     return enrich_window(video_polls(spark, tables_dir), start, end)
 
