@@ -48,24 +48,26 @@ class SeenMax:
 
 
 def _load(spark: SparkSession, tables_dir: str, base: str, consumers=(), series=VIDEOS,
-          table: str = "video_polls") -> IncrementalLoad:
+          pattern: str = "video_polls.parquet") -> IncrementalLoad:
     load = IncrementalLoad(spark, base, series, consumers)
-    load.run(tables_dir, f"{table}.parquet")
+    load.run(tables_dir, pattern)
     return load
 
 
 # ---------------------------------------------------------------- incremental loads
 
-def incremental_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def incremental_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                     pattern: str = "video_polls.parquet") -> DataFrame:
     """video_stats loaded landing by landing; late rows go to their own output."""
-    load = _load(spark, tables_dir, out_dir or new_run_dir(spark, "incremental_load"))
+    load = _load(spark, tables_dir, out_dir or new_run_dir(spark, "incremental_load"), pattern=pattern)
     return load.stored_rows().select(*VIDEO_STATS_COLUMNS)
 
 
-def stream_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                   pattern: str = "video_polls.parquet") -> DataFrame:
     """Every landed poll with ``is_late``: stored values for on-time rows, raw values
     with NULL changes and rates for late ones."""
-    load = _load(spark, tables_dir, out_dir or new_run_dir(spark, "stream_changes"))
+    load = _load(spark, tables_dir, out_dir or new_run_dir(spark, "stream_changes"), pattern=pattern)
     stored = load.stored_rows().select(*VIDEO_STATS_COLUMNS).withColumn("is_late", F.lit(False))
     late = load.late_rows()
     if late is None:
@@ -75,16 +77,17 @@ def stream_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return stored.unionByName(late.select(*VIDEO_STATS_COLUMNS).withColumn("is_late", F.lit(True)))
 
 
-def stream_late_flags(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    load = _load(spark, tables_dir, out_dir or new_run_dir(spark, "stream_late_flags"))
+def stream_late_flags(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      pattern: str = "video_polls.parquet") -> DataFrame:
+    load = _load(spark, tables_dir, out_dir or new_run_dir(spark, "stream_late_flags"), pattern=pattern)
     return load.flagged_rows().select("fetch_id", "video_id", "extraction_time", "landed_at",
                                       "is_late")
 
 
-def stream_channel_clean(spark: SparkSession, tables_dir: str,
-                         out_dir: str | None = None) -> DataFrame:
+def stream_channel_clean(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         pattern: str = "channel_polls.parquet") -> DataFrame:
     load = _load(spark, tables_dir, out_dir or new_run_dir(spark, "stream_channel_clean"),
-                 series=CHANNELS, table="channel_polls")
+                 series=CHANNELS, pattern=pattern)
     return load.stored_rows().select(*CHANNELS.schema.fieldNames())
 
 
@@ -155,24 +158,27 @@ class TopVideosKeeper:
         return self.spark.read.parquet(self.top.part(last))
 
 
-def stream_trend(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_trend(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                 pattern: str = "video_polls.parquet") -> DataFrame:
     base = out_dir or new_run_dir(spark, "stream_trend")
     keeper = TrendKeeper(spark, base)
-    _load(spark, tables_dir, base, consumers=[keeper])
+    _load(spark, tables_dir, base, consumers=[keeper], pattern=pattern)
     return keeper.result()
 
 
-def stream_top_videos(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_top_videos(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      pattern: str = "video_polls.parquet") -> DataFrame:
     base = out_dir or new_run_dir(spark, "stream_top_videos")
     keeper = TopVideosKeeper(spark, base)
-    _load(spark, tables_dir, base, consumers=[keeper])
+    _load(spark, tables_dir, base, consumers=[keeper], pattern=pattern)
     return keeper.result()
 
 
 # ---------------------------------------------------------------- dedupe, upsert, runs
 
 def stream_dedupe(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                  delay: timedelta = timedelta(hours=4)) -> DataFrame:
+                  delay: timedelta = timedelta(hours=4),
+                  pattern: str = "video_polls.parquet") -> DataFrame:
     """First arrival of each (video, poll time); keys behind the watermark expire."""
     base = out_dir or new_run_dir(spark, "stream_dedupe")
     out, keys = BatchFolders(f"{base}/rows"), BatchFolders(f"{base}/keys")
@@ -194,13 +200,13 @@ def stream_dedupe(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         keys.write(merged, batch_id)
         seen.write(after, batch_id)
 
-    stream = landing_stream(spark, tables_dir, VIDEO_POLLS, "video_polls.parquet")
+    stream = landing_stream(spark, tables_dir, VIDEO_POLLS, pattern)
     run_until_caught_up(stream, handle, f"{base}/checkpoint", "stream_dedupe")
     return out.read_all(spark, VIDEO_POLLS)
 
 
-def stream_latest_upsert(spark: SparkSession, tables_dir: str,
-                         out_dir: str | None = None) -> DataFrame:
+def stream_latest_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         pattern: str = "video_polls.parquet") -> DataFrame:
     """A current-state table keyed by video, upserted per micro-batch with each
     video's newest poll; a late poll never replaces a newer one."""
     base = out_dir or new_run_dir(spark, "stream_latest_upsert")
@@ -220,13 +226,14 @@ def stream_latest_upsert(spark: SparkSession, tables_dir: str,
                   .select("video_id", *[F.col(f"r.{c}").alias(c) for c in rest]))
         table.write(newest, batch_id)
 
-    stream = landing_stream(spark, tables_dir, VIDEO_POLLS, "video_polls.parquet")
+    stream = landing_stream(spark, tables_dir, VIDEO_POLLS, pattern)
     run_until_caught_up(stream, handle, f"{base}/checkpoint", "stream_latest_upsert")
     return table.read_part(spark, table.latest_id(spark), schema)
 
 
 def stream_poll_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                     delay: timedelta = timedelta(hours=1)) -> DataFrame:
+                     delay: timedelta = timedelta(hours=1),
+                     pattern: str = "video_polls.parquet") -> DataFrame:
     """Poll runs per channel as gap-separated sessions, closed behind a watermark.
 
     State holds only the rows of runs still open; closed runs are emitted.
@@ -249,14 +256,14 @@ def stream_poll_runs(spark: SparkSession, tables_dir: str, out_dir: str | None =
         open_rows.write(still_open.select(*cols), batch_id)
         seen.write(after, batch_id)
 
-    stream = landing_stream(spark, tables_dir, VIDEO_POLLS, "video_polls.parquet")
+    stream = landing_stream(spark, tables_dir, VIDEO_POLLS, pattern)
     run_until_caught_up(stream, handle, f"{base}/checkpoint", "stream_poll_runs")
     last = open_rows.latest_id(spark)
     return closed_out.read_all(spark).unionByName(run_spans(open_rows.read_part(spark, last, schema)))
 
 
-def stream_ingest_responses(spark: SparkSession, tables_dir: str,
-                            out_dir: str | None = None) -> DataFrame:
+def stream_ingest_responses(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            pattern: str = "detail_responses.parquet") -> DataFrame:
     """Detail responses parsed as they arrive; failures go to a reject output."""
     base = out_dir or new_run_dir(spark, "stream_ingest_responses")
     snaps, rejected = BatchFolders(f"{base}/snapshots"), BatchFolders(f"{base}/rejects")
@@ -266,7 +273,7 @@ def stream_ingest_responses(spark: SparkSession, tables_dir: str,
         snaps.write(flatten_details(parsed), batch_id)
         rejected.write(rejects(parsed, "detail"), batch_id)
 
-    stream = landing_stream(spark, tables_dir, RESPONSES, "detail_responses.parquet")
+    stream = landing_stream(spark, tables_dir, RESPONSES, pattern)
     run_until_caught_up(stream, handle, f"{base}/checkpoint", "stream_ingest_responses")
     return snaps.read_all(spark)
 
