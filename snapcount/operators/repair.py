@@ -39,10 +39,7 @@ def fill_and_diff(df: DataFrame, key: str, order: Sequence[str], fill_cols: Sequ
     if fill == "previous":
         lags = {c: 1 for c in fill_cols}
         lags.update({c: 2 for c in diff_cols})
-        frame = previous_rows(df, key, order, lags, cfg)
-        filled = {c: F.coalesce(F.col(c), F.col(f"{c}__lag1")) for c in fill_cols}
-        prev_filled = {c: F.coalesce(F.col(f"{c}__lag1"), F.col(f"{c}__lag2")) for c in diff_cols}
-        helpers = [f"{c}__lag{i}" for c, d in lags.items() for i in range(1, d + 1)]
+        return from_previous(previous_rows(df, key, order, lags, cfg), fill_cols, diff_cols)
     else:
         frame = last_known(df, key, order, fill_cols, cfg)
         filled = {c: F.col(f"{c}__last") for c in fill_cols}
@@ -55,6 +52,25 @@ def fill_and_diff(df: DataFrame, key: str, order: Sequence[str], fill_cols: Sequ
     return frame.withColumns({**changes, **filled}).drop(*helpers, HAS_PREV)
 
 
+def from_previous(frame: DataFrame, fill_cols: Sequence[str],
+                  diff_cols: dict[str, str]) -> DataFrame:
+    """One-step fill and changes from given predecessor columns.
+
+    ``frame`` holds ``{c}__lag1`` (every fill column) and ``{c}__lag2`` (every
+    differenced column) with the raw values of the two preceding rows, and
+    ``_seq_has_prev``; these helper columns are dropped.
+    """
+    filled = {c: F.coalesce(F.col(c), F.col(f"{c}__lag1")) for c in fill_cols}
+    changes = {
+        name: filled[c] - F.when(F.col(HAS_PREV), F.coalesce(F.col(f"{c}__lag1"),
+                                                           F.col(f"{c}__lag2"))).otherwise(F.lit(0))
+        for c, name in diff_cols.items()
+    }
+    helpers = [f"{c}__lag1" for c in fill_cols] + [f"{c}__lag2" for c in diff_cols]
+    helpers += [f"{c}__lag1" for c in diff_cols if c not in fill_cols]
+    return frame.withColumns({**changes, **filled}).drop(*set(helpers), HAS_PREV)
+
+
 def fill_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
     """Replace remaining NULLs by per-column defaults (0 for counts, 'unknown' for text)."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
