@@ -123,7 +123,7 @@ def channel_timeline(spark: SparkSession, tables_dir: str, channel_id: str | Non
     return channel_series(clean_channel_polls(one), channel_id)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # The channel rules in SQL over a ``channel_polls`` view, for the tests.
 
 CLEAN_CHANNELS_SQL = """

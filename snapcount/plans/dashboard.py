@@ -180,8 +180,8 @@ def most_recent_videos(spark: SparkSession, tables_dir: str, n: int = 15) -> Dat
     return newest_videos(video_polls(spark, tables_dir), n)
 
 
-# ---------------------------------------------------------------- reference SQL
-# The panels written in SQL over the video_stats reference query; UTC hours
+# ---------------------------------------------------------------- the same results in SQL
+# The panels written in SQL over the video_stats SQL query; UTC hours
 # and days are taken from epoch seconds so the session time zone is irrelevant.
 
 _HOUR = "to_timestamp(floor(epoch(extraction_time) / 3600) * 3600)"

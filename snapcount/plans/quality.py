@@ -227,7 +227,7 @@ def compact_history(spark: SparkSession, tables_dir: str, target: str | None = N
     return read_table_folder(spark, path, compacted.schema).select(*compacted.columns)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # The same reports in SQL over a ``video_polls`` view, for the tests.
 
 SNAPSHOT_QUALITY_SQL = """

@@ -158,7 +158,7 @@ def latest_snapshot_per_video(spark: SparkSession, tables_dir: str) -> DataFrame
     return latest_per_video(enrich_videos(video_polls(spark, tables_dir)))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # The same rules written as one SQL query over a ``video_polls`` view, with a
 # plain window per video; tests compare the DataFrame jobs with it.
 

@@ -278,7 +278,7 @@ def stream_ingest_responses(spark: SparkSession, tables_dir: str, out_dir: str |
     return snaps.read_all(spark)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # Final results stated in SQL over the whole landed table, hour by hour.
 
 def _late_flags_sql(table: str, key: str) -> str:
