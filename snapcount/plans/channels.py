@@ -185,3 +185,17 @@ FROM ({CLEAN_CHANNELS_SQL}) c
 WHERE channel_id = (SELECT channel_id FROM channel_polls GROUP BY channel_id
                     ORDER BY count(*) DESC, channel_id LIMIT 1)
 """
+
+FILL_FORWARD_CHANNELS_SQL = """
+SELECT fetch_id, extraction_time, channel_id,
+  coalesce(last_value(channel_name IGNORE NULLS) OVER w, 'unknown') AS channel_name,
+  coalesce(last_value(description IGNORE NULLS) OVER w, 'unknown') AS description,
+  last_value(published_at IGNORE NULLS) OVER w AS published_at,
+  coalesce(last_value(view_count IGNORE NULLS) OVER w, 0) AS view_count,
+  coalesce(last_value(subscriber_count IGNORE NULLS) OVER w, 0) AS subscriber_count,
+  coalesce(last_value(video_count IGNORE NULLS) OVER w, 0) AS video_count,
+  landed_at
+FROM channel_polls
+WINDOW w AS (PARTITION BY channel_id ORDER BY extraction_time ASC NULLS FIRST, fetch_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
