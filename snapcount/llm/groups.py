@@ -5,14 +5,14 @@ Large groups of near copies make large buckets, so pairs are not listed bucket
 by bucket.  First every item is compared with the smallest item of its bucket
 only.  Most buckets then lie within one group and are done.  In the rest, only
 items of different groups are still compared, which is enough to find every
-link that joins two groups.
+link that joins two groups; a pair is compared in the first table it shares.
 """
 
 from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from snapcount.llm.store import stored
 
@@ -54,40 +54,42 @@ def connected(links: DataFrame) -> DataFrame:
         edges = stored(_star(_star(edges, True), False), "links")
 
 
-def linked_groups(items: DataFrame, similar: Callable[[DataFrame], DataFrame], close: Callable) -> DataFrame:
+def linked_groups(items: DataFrame, keys: Column, first_table: Callable, close: Callable,
+                  similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Groups of items joined by links, as rows (id, parent) like :func:`connected`.
 
-    ``items``: id, keys (array of bucket keys) and any columns that ``close``
-    needs.  ``close(x, y)`` is a cheap condition on two items, given as
-    functions from a column name to a column, that every true link passes.
+    ``keys`` gives an item's bucket in every table, as an array of structs
+    (table, key).  ``first_table(x, y)`` is the first table that puts two items
+    in one bucket, and ``close(x, y)`` a cheap condition that every true link
+    passes; both get the items as functions from a column name to a column.
     ``similar`` takes candidate pairs (a, b) and returns those that are links.
     """
-    facts = [c for c in items.columns if c != "keys"]
-    entries = items.select("id", F.explode("keys").alias("key"))
-    first = entries.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
-    members = stored(entries.join(first, "key").select("key", "id", "first"), "buckets")
+    entries = items.select("id", F.explode(keys).alias("at")).select("id", "at.table", "at.key")
+    first = (entries.groupBy("table", "key").agg(F.min("id").alias("first"), F.count("*").alias("size"))
+             .where("size > 1").drop("size"))
+    members = stored(entries.join(first, ["table", "key"]), "buckets")
 
-    def pick(side: str):
-        return lambda name: F.col(f"{side}_{name}")
+    def side(name: str):
+        return lambda column: F.col(f"{name}_{column}")
 
-    def with_facts(pairs: DataFrame) -> DataFrame:
-        for side in ("b", "a"):
-            named = items.select(*[F.col(c).alias(f"{side}_{c}") for c in facts])
-            pairs = pairs.join(named, F.col(side) == F.col(f"{side}_id"))
-        return pairs.where(close(pick("a"), pick("b"))).select("a", "b")
+    def facts(name: str) -> DataFrame:
+        return items.select(*[F.col(c).alias(f"{name}_{c}") for c in items.columns])
 
     pairs = members.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    links = stored(similar(with_facts(pairs)), "similar")
+    pairs = (pairs.join(facts("b"), F.col("b") == F.col("b_id")).join(facts("a"), F.col("a") == F.col("a_id"))
+             .where(close(side("a"), side("b"))).select("a", "b"))
+    links = stored(similar(pairs), "similar")
     groups = connected(links)
 
-    placed = (members.join(groups, "id", "left")
-              .select("key", "id", "first", F.coalesce("parent", "id").alias("parent")))
-    split = placed.groupBy("key").agg(F.min("parent").alias("low"), F.max("parent").alias("high")).where("low < high")
-    open_ = (placed.join(split.select("key"), "key", "left_semi").where("id != first")
-             .join(items.select(*facts), "id"))
-    left, right = (open_.select("key", *[F.col(c).alias(f"{s}_{c}") for c in [*facts, "parent"]]) for s in "ab")
-    pairs = (left.join(right, "key").where("a_parent != b_parent and a_id < b_id").where(close(pick("a"), pick("b")))
-             .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct())
+    placed = members.join(groups, "id", "left").withColumn("parent", F.coalesce("parent", "id"))
+    split = (placed.groupBy("table", "key").agg(F.min("parent").alias("low"), F.max("parent").alias("high"))
+             .where("low < high").select("table", "key"))
+    apart = stored(placed.join(split, ["table", "key"], "left_semi").where("id != first").drop("first"), "apart")
+    left, right = (apart.withColumnRenamed("parent", f"{s}_parent").join(facts(s), F.col("id") == F.col(f"{s}_id"))
+                   .drop("id") for s in "ab")
+    here = F.col("table") == first_table(side("a"), side("b"))
+    pairs = (left.join(right, ["table", "key"]).where("a_parent != b_parent and a_id < b_id")
+             .where(close(side("a"), side("b")) & here).select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
     more = stored(similar(pairs), "similar")
     if more.isEmpty():
         return groups

@@ -31,7 +31,8 @@ SKETCH = 64
 #: standard deviation 4.1, so this leaves more than five deviations.
 SKETCH_BITS = 34
 
-_SIGNED = "id long, n_shingles long, set_high long, set_low long, sketch_high long, sketch_low long, keys array<long>"
+_SIGNED = ("id long, n_shingles long, set_high long, set_low long, sketch_high long, sketch_low long, "
+           "rows array<long>, columns array<long>")
 
 
 def _signature(found: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -47,31 +48,32 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _table_keys(signature: np.ndarray) -> np.ndarray:
-    """Keys of all tables: each group of the first collection joined with each of the second."""
+def _group_hashes(signature: np.ndarray) -> np.ndarray:
+    """One hash per group of minhashes, first those of one collection, then those of the other."""
     groups = signature[:2 * SIDE * DEPTH].reshape(2 * SIDE, DEPTH)
     folded = np.arange(2 * SIDE, dtype=np.uint64)
     for i in range(DEPTH):
         folded = _mixed(folded + groups[:, i])
-    return _mixed(folded[:SIDE, None] + np.uint64(3) * folded[None, SIDE:]).ravel()
+    return folded.view(np.int64)
 
 
 def _sign(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     factors = np.random.default_rng(1).integers(0, 2 ** 63, SKETCH, np.uint64) * np.uint64(2) + np.uint64(1)
     shift = np.arange(0, 64, 2, dtype=np.uint64)
     schema = pa.schema([(n, pa.int64()) for n in ("id", "n_shingles", "set_high", "set_low", "sketch_high", "sketch_low")]
-                       + [("keys", pa.list_(pa.int64()))])
+                       + [(n, pa.list_(pa.int64())) for n in ("rows", "columns")])
     for batch in batches:
         rows = []
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             found = shingles(hash_words(spaced_words(text.as_py())), words)
             if not len(found):
-                rows.append((key, 0, 0, 0, 0, 0, []))
+                rows.append((key, 0, 0, 0, 0, 0, [], []))
                 continue
             signature = _mixed(_signature(found, factors))
             sketch = np.bitwise_or.reduce((signature & np.uint64(3)).reshape(2, 32) << shift, axis=1).view(np.int64)
+            groups = _group_hashes(signature)
             whole = np.frombuffer(xxh3_128_digest(found.tobytes()), np.int64)
-            rows.append((key, len(found), *whole.tolist(), *sketch.tolist(), _table_keys(signature).view(np.int64)))
+            rows.append((key, len(found), *whole.tolist(), *sketch.tolist(), groups[:SIDE], groups[SIDE:]))
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
@@ -109,7 +111,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5,
     classes = (signed.where("n_shingles > 0 and id is not null").groupBy(*whole)
                .agg(F.min("id").alias("twin"), F.count("*").alias("copies")))
     items = stored(signed.join(classes.select(F.col("twin").alias("id")), "id", "left_semi").where("n_shingles > 0")
-                   .select("id", "keys", "n_shingles", "sketch_high", "sketch_low"), "distinct")
+                   .select("id", "rows", "columns", "n_shingles", "sketch_high", "sketch_low"), "distinct")
+
+    keys = F.expr("""flatten(transform(rows, (r, i) -> transform(columns, (c, j) ->
+        struct(i * size(columns) + j as table, xxhash64(r, c) as key))))""")
+
+    def first_table(x, y):
+        row, column = (F.coalesce(*[F.when(x(c)[i] == y(c)[i], i) for i in range(SIDE)]) for c in ("rows", "columns"))
+        return row * SIDE + column
 
     def close(x, y):
         differing = sum((F.bit_count(x(c).bitwiseXOR(y(c))) for c in ("sketch_high", "sketch_low")), F.lit(0))
@@ -125,7 +134,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5,
         return (pairs.select("a", "b", "text_a", "text_b")
                 .mapInArrow(partial(_confirm, words=words, percent=percent), "a long, b long"))
 
-    groups = linked_groups(items, similar, close)
+    groups = linked_groups(items, keys, first_table, close, similar)
     twins = (classes.join(groups, F.col("twin") == F.col("id"), "left")
              .where("copies > 1 or parent is not null")
              .select(*whole, F.coalesce("parent", "twin").alias("component_id")))
