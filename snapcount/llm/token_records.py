@@ -12,75 +12,79 @@ index, so files of failed or repeated tasks are never read.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 import uuid
-from functools import partial
-from itertools import groupby
+from functools import lru_cache, partial
 from typing import Iterator
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from snapcount.llm.store import landed
 from snapcount.session import new_run_dir
 
-#: How a byte-level tokenizer cuts text before it merges bytes.
-_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_WORD = regex.compile(r" \p{L}+")
+#: White space before a blank, or a blank at the end; without them, a byte-level tokenizer never joins what a blank divides.
+_WIDE = re.compile(r"\s | \Z")
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 
 _INDEX = "part int, record long, id long, file string, position long, before long, n_tokens long"
 
 
 class Encoder:
-    """Token ids of texts, as the tokenizer file gives them.
+    """Token ids of texts, as the tokenizer file gives them, as little-endian 32-bit integers.
 
-    A byte-level tokenizer encodes each word on its own, so ids are kept per
-    word and only new words are encoded, together.  Other tokenizers, and texts
-    that spell out a special token, are encoded whole.
+    A byte-level tokenizer encodes what lies between single blanks on its own, so
+    ids are kept per word and only new words are encoded, together.  Texts with
+    wider gaps or a special token's spelling, and other tokenizers, are encoded whole.
     """
 
     def __init__(self, path: str):
-        import json
-
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         plan = json.loads(self.tokenizer.to_str())
         cut = plan["pre_tokenizer"] or {}
         self.by_word = (cut.get("type") == "ByteLevel" and not cut.get("add_prefix_space") and cut.get("use_regex", True)
-                        and not plan["normalizer"] and not plan["truncation"])
+                        and not (plan["normalizer"] or plan["truncation"] or plan["post_processor"]))
         self.special = [t["content"] for t in plan["added_tokens"]]
-        self.known: dict[str, tuple] = {}
-
-    def _learn(self, pieces: list[str]) -> None:
+        self.known: dict[str, bytes] = {}
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, each with the blank before it, in one go."""
+        found = self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False)
+        blanks = np.cumsum([0] + [len(w) + 1 for w in words])
+        ends = np.searchsorted(np.fromiter((o[0] for o in found.offsets), np.int64, len(found)), blanks[1:])
+        ids, start = np.array(found.ids, "<u4").tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist()):
+            self.known[word] = ids[start:end]
+            start = end
+
+    def ids(self, text: str) -> bytes:
+        if not self.by_word or _WIDE.search(text) or any(s in text for s in self.special):
+            return self._whole(text)
+        first, *words = text.split(" ")
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        words = [p for p in pieces if _WORD.fullmatch(p)]
-        for piece, one in zip(rest := [p for p in pieces if not _WORD.fullmatch(p)],
-                              self.tokenizer.encode_batch(rest, add_special_tokens=False)):
-            self.known[piece] = tuple(one.ids)
-        if words:
-            one = self.tokenizer.encode("".join(words), add_special_tokens=False)
-            for i, ids in groupby(zip(one.word_ids, one.ids), key=lambda x: x[0]):
-                self.known[words[i]] = tuple(x[1] for x in ids)
-
-    def ids(self, text: str) -> list[int]:
-        if not self.by_word or any(s in text for s in self.special):
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
-        pieces = _PIECES.findall(text)
-        fresh = set(pieces).difference(self.known)
+        fresh = set(words).difference(self.known)
         if fresh:
             self._learn(list(fresh))
-            if any(p not in self.known for p in fresh.union(pieces)):      # memory was cleared
-                self._learn([p for p in set(pieces) if p not in self.known])
-        return [i for p in pieces for i in self.known[p]]
+        return (self._whole(first) if first else b"") + b"".join(map(self.known.__getitem__, words))
+
+
+@lru_cache(1)
+def encoder_of(path: str) -> Encoder:
+    """The encoder of a tokenizer file, kept for the tasks that a Python process runs after each other."""
+    return Encoder(path)
 
 
 def masked(data: bytes) -> int:
@@ -112,19 +116,19 @@ def _opened(folder: str) -> tuple[fs.FileSystem, str]:
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Write one file of records and return its index rows."""
-    encoder, out, number, position = Encoder(tokenizer), None, 0, 0
-    before = 0
+    encoder, out, number, position = encoder_of(tokenizer), None, 0, 0
+    before, end = 0, struct.pack("<I", end_id)
     store, path = _opened(folder)
     name = f"{uuid.uuid4().hex}.tokens"
     for batch in batches:
         rows = []
         out = out or store.open_output_stream(f"{path}/{name}")
         for part, key, text in zip(*(batch.column(i) for i in range(3))):
-            ids = np.array([*encoder.ids(text.as_py() or ""), end_id], "<u4")
-            record = framed(ids.tobytes())
+            ids = encoder.ids(text.as_py() or "") + end
+            record = framed(ids)
             out.write(record)
-            rows.append((part.as_py(), number, key.as_py(), name, position, before, len(ids)))
-            number, position, before = number + 1, position + len(record), before + len(ids)
+            rows.append((part.as_py(), number, key.as_py(), name, position, before, len(ids) // 4))
+            number, position, before = number + 1, position + len(record), before + len(ids) // 4
         kinds = [pa.int32(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
@@ -184,7 +188,8 @@ def read_token_records(index: DataFrame, folder: str) -> DataFrame:
     Any part of the index can be read, in any order; records are checked as they are read.
     """
     fields = ", ".join(f"{n} {t}" for n, t in index.dtypes)
-    return (index.repartition("file").sortWithinPartitions("file", "position")
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (index.repartition(tasks, "file").sortWithinPartitions("file", "position")
             .mapInArrow(partial(_read, folder=f"{folder}/records"), f"{fields}, payload binary"))
 
 
