@@ -25,6 +25,10 @@ from snapcount.llm.store import landed, stored
 BUCKETS = 2 ** 20
 #: Standard deviations by which an n-gram's frequency must differ between two kinds of text to tell them apart.
 TELLING = 4.5
+#: Log ratio from which an n-gram speaks against the target.  Lesser ones add up over long texts and only tell how rich they are.
+AGAINST = 2.0
+#: Probability of being target text down to which a document counts as wanted when no number is given.
+DOUBT = 0.01
 
 _TOKEN = re.compile(rb"[A-Za-z0-9\x80-\xff]+|[^\sA-Za-z0-9\x80-\xff]+")
 
@@ -96,6 +100,7 @@ def fit(docs: DataFrame, labels: DataFrame, kinds: int) -> tuple[np.ndarray, np.
         both = counts[0, :-1] + counts[kind, :-1]
         telling = np.abs(counts[kind, :-1] - both * part) > TELLING * np.sqrt(both * part * (1 - part) + 0.25)
         ratio = np.log((counts[kind, :-1] + part) / total[kind]) - np.log((counts[0, :-1] + 1 - part) / total[0])
+        telling &= ratio > AGAINST
         ratios[kind, telling] = ratio[telling]
     return ratios, shares
 
@@ -106,8 +111,7 @@ def importance(docs: DataFrame, labels: DataFrame, kinds: int, keep: int | None
 
     ``labels`` gives some documents' kind: 1 for target text, 2 to ``kinds`` for
     other sorts.  Returns one row per input row: the id, ``log_weight`` and
-    ``kept``.  Without ``keep``, as many are drawn as are more likely target text
-    than not.  Null and empty texts weigh 0 in logs, like average raw text.
+    ``kept``.  Without ``keep``, as many are drawn as may be target text.  Null and empty texts weigh 0 in logs, like average raw text.
     Without any labels all weights are equal.  Rows with the same id and text
     get the same verdict, and ties at the cut are kept.
     """
@@ -122,7 +126,7 @@ def importance(docs: DataFrame, labels: DataFrame, kinds: int, keep: int | None
     rows = stored(texts.mapInArrow(partial(_weigh, model=model), schema)
                   .withColumn("draw", F.col("log_weight") - F.log(-F.log(noise))), "weights")
     if keep is None:
-        keep = rows.where(F.exp("log_weight") * float(shares[0]) >= 0.5).count()
+        keep = rows.where(F.exp("log_weight") * float(shares[0]) >= DOUBT).count()
     return rows.select(F.col("id").alias(id_col), "log_weight", (F.col("draw") >= _cut(rows, keep)).alias("kept"))
 
 
