@@ -17,7 +17,7 @@ import os
 import re
 import struct
 import uuid
-from functools import lru_cache, partial
+from functools import partial
 from typing import Iterator
 from zlib import crc32
 
@@ -81,10 +81,14 @@ class Encoder:
         return (self._whole(first) if first else b"") + b"".join(map(self.known.__getitem__, words))
 
 
-@lru_cache(1)
+_ENCODERS: dict[str, Encoder] = {}
+
+
 def encoder_of(path: str) -> Encoder:
     """The encoder of a tokenizer file, kept for the tasks that a Python process runs after each other."""
-    return Encoder(path)
+    if path not in _ENCODERS:
+        _ENCODERS[path] = Encoder(path)
+    return _ENCODERS[path]
 
 
 def masked(data: bytes) -> int:
