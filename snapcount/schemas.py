@@ -62,12 +62,8 @@ SNAPSHOT = _struct(
 
 # Payload schemas: only the fields the jobs read; extra fields are ignored.
 # Counters are read as strings so that both "12" and 12 are accepted.
-LISTING_BODY = T.StructType([
-    T.StructField("items", T.ArrayType(T.StructType([
-        T.StructField("id", T.StructType([
-            T.StructField("kind", _S), T.StructField("videoId", _S)])),
-    ]))),
-])
+# Listing items stay text, so that an item of another shape does not spoil the listing.
+LISTING_BODY = T.StructType([T.StructField("items", T.ArrayType(_S))])
 
 DETAIL_BODY = T.StructType([
     T.StructField("items", T.ArrayType(T.StructType([

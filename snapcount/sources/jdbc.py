@@ -31,14 +31,16 @@ def connection_options(spark: SparkSession, options: dict | None = None) -> dict
             opts[name] = value
     opts.update(options or {})
     if "url" not in opts:
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError(f"set {CONF_PREFIX}url: an in-memory database would differ between executors")
         opts["url"] = f"jdbc:derby:memory:snapcount_{uuid.uuid4().hex[:10]};create=true"
         opts.setdefault("driver", "org.apache.derby.jdbc.EmbeddedDriver")
     return opts
 
 
-def append_jdbc(df: DataFrame, table: str, options: dict, batch_size: int = 10_000,
+def append_jdbc(df: DataFrame, table: str, options: dict, batch_size: int = 10_000, connections: int = 16,
                 varchar_column: str | None = "video_id", varchar_size: int = 64) -> None:
-    """Append rows, creating the table on the first write.
+    """Append rows over at most ``connections`` connections, creating the table on the first write.
 
     ``varchar_column`` is declared ``VARCHAR`` so the database can compare
     it.  Spark binds a NULL string with the text type of the dialect, which a
@@ -47,7 +49,8 @@ def append_jdbc(df: DataFrame, table: str, options: dict, batch_size: int = 10_0
     """
     def write(frame: DataFrame) -> None:
         writer = (frame.write.format("jdbc").mode("append").options(**options)
-                  .option("dbtable", table).option("batchsize", str(batch_size)))
+                  .option("dbtable", table).option("batchsize", str(batch_size))
+                  .option("numPartitions", str(connections)))
         if varchar_column:
             writer = writer.option("createTableColumnTypes",
                                    f"{varchar_column} VARCHAR({varchar_size})")

@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from snapcount.sources.files import append_table
 from snapcount.schemas import VIDEO_POLLS
 from snapcount.sources import csv_files, jdbc
 
@@ -52,3 +53,10 @@ def test_jdbc_append_twice_doubles_rows(spark):
     back = jdbc.read_jdbc(spark, "video_stats", opts, "fetch_id", 0, 10, 4)
     assert back.count() == 2 * df.count()
     assert back.where("video_id = 'vid00000003'").count() == 2
+
+
+def test_partitioned_tables_have_few_files(spark, tmp_path):
+    rows = spark.range(0, 4000, numPartitions=40).selectExpr("id", "id % 5 as day")
+    append_table(rows, str(tmp_path / "t"), ["day"])
+    assert len(list((tmp_path / "t").glob("day=*/*.parquet"))) == 5
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 4000
