@@ -36,12 +36,18 @@ WATCHED_CHANNELS = _struct(
     ("active", _B), ("note", _S),
 )
 
+REQUEST_ATTEMPTS = _struct(
+    ("attempt_id", _L), ("kind", _S), ("request_key", _S), ("attempt_no", T.IntegerType()), ("sent_at", _TS),
+    ("status", T.IntegerType()), ("quota_units", T.IntegerType()),
+)
+
 TABLES = {
     "video_polls": VIDEO_POLLS,
     "channel_polls": CHANNEL_POLLS,
     "listing_responses": RESPONSES,
     "detail_responses": RESPONSES,
     "watched_channels": WATCHED_CHANNELS,
+    "request_attempts": REQUEST_ATTEMPTS,
 }
 
 # Names of the derived video_stats columns, in table order.

@@ -26,6 +26,7 @@ batch is replayed, so a replay after a failure gives the same files
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from typing import Callable, Sequence
 
@@ -125,12 +126,12 @@ class BatchFolders:
         return spark.read.schema(schema).parquet(self.part(batch_id))
 
     def latest_id(self, spark: SparkSession) -> int | None:
-        """The greatest micro-batch id written so far."""
+        """The greatest micro-batch id written so far, also if that batch left no rows."""
         try:
-            row = spark.read.parquet(self.path).agg(F.max("batch_id").alias("b")).first()
+            files = spark.read.parquet(self.path).inputFiles()
         except AnalysisException:
             return None
-        return row["b"]
+        return max((int(re.search(r"batch_id=([0-9]+)/", f)[1]) for f in files), default=None)
 
     def read_all(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame | None:
         """Every written batch, without the batch id; None when nothing was written."""

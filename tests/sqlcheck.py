@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["video_polls", "channel_polls", "listing_responses", "detail_responses",
-          "watched_channels"]
+          "watched_channels", "request_attempts"]
 
 
 def duck(sql: str, tables_dir: str) -> pd.DataFrame:

@@ -6,9 +6,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from snapcount.sources.files import append_table
 from snapcount.schemas import VIDEO_POLLS
 from snapcount.sources import csv_files, jdbc
+from snapcount.sources.files import append_table
+from snapcount.streaming.incremental import BatchFolders
 
 T0 = datetime(2026, 2, 1, 12, 0, 5, tzinfo=timezone.utc)
 
@@ -60,3 +61,11 @@ def test_partitioned_tables_have_few_files(spark, tmp_path):
     append_table(rows, str(tmp_path / "t"), ["day"])
     assert len(list((tmp_path / "t").glob("day=*/*.parquet"))) == 5
     assert spark.read.parquet(str(tmp_path / "t")).count() == 4000
+
+
+def test_the_latest_batch_counts_even_if_empty(spark, tmp_path):
+    folders = BatchFolders(str(tmp_path / "state"))
+    assert folders.latest_id(spark) is None
+    folders.write(spark.range(3), 9)
+    folders.write(spark.range(0), 10)
+    assert folders.latest_id(spark) == 10
