@@ -30,9 +30,11 @@ SKETCH = 64
 #: Differing sketch bits up to which a pair is compared in full: at similarity 0.8 the mean is 12.8 and the
 #: standard deviation 4.1, so this leaves more than five deviations.
 SKETCH_BITS = 34
+#: 64-bit words of the parity map, which bounds from below in how many shingles two sets differ.
+PARITY = 8
 
 _SIGNED = ("id long, n_shingles long, set_high long, set_low long, sketch_high long, sketch_low long, "
-           "rows array<long>, columns array<long>")
+           "rows array<long>, columns array<long>, parity array<long>")
 
 
 def _signature(found: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -57,23 +59,32 @@ def _group_hashes(signature: np.ndarray) -> np.ndarray:
     return folded.view(np.int64)
 
 
+def _parity(found: np.ndarray) -> np.ndarray:
+    """For each of some bits, whether an odd number of shingles falls on it.
+
+    Shingles that two sets share cancel out, so their maps differ in no more bits than the sets in shingles.
+    """
+    odd = np.bincount((found % np.uint64(64 * PARITY)).astype(np.int64), minlength=64 * PARITY) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sign(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     factors = np.random.default_rng(1).integers(0, 2 ** 63, SKETCH, np.uint64) * np.uint64(2) + np.uint64(1)
     shift = np.arange(0, 64, 2, dtype=np.uint64)
     schema = pa.schema([(n, pa.int64()) for n in ("id", "n_shingles", "set_high", "set_low", "sketch_high", "sketch_low")]
-                       + [(n, pa.list_(pa.int64())) for n in ("rows", "columns")])
+                       + [(n, pa.list_(pa.int64())) for n in ("rows", "columns", "parity")])
     for batch in batches:
         rows = []
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             found = shingles(hash_words(spaced_words(text.as_py())), words)
             if not len(found):
-                rows.append((key, 0, 0, 0, 0, 0, [], []))
+                rows.append((key, 0, 0, 0, 0, 0, [], [], []))
                 continue
             signature = _mixed(_signature(found, factors))
             sketch = np.bitwise_or.reduce((signature & np.uint64(3)).reshape(2, 32) << shift, axis=1).view(np.int64)
             groups = _group_hashes(signature)
             whole = np.frombuffer(xxh3_128_digest(found.tobytes()), np.int64)
-            rows.append((key, len(found), *whole.tolist(), *sketch.tolist(), groups[:SIDE], groups[SIDE:]))
+            rows.append((key, len(found), *whole.tolist(), *sketch.tolist(), groups[:SIDE], groups[SIDE:], _parity(found)))
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
@@ -111,7 +122,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5,
     classes = (signed.where("n_shingles > 0 and id is not null").groupBy(*whole)
                .agg(F.min("id").alias("twin"), F.count("*").alias("copies")))
     items = stored(signed.join(classes.select(F.col("twin").alias("id")), "id", "left_semi").where("n_shingles > 0")
-                   .select("id", "rows", "columns", "n_shingles", "sketch_high", "sketch_low"), "distinct")
+                   .select("id", "rows", "columns", "n_shingles", "sketch_high", "sketch_low", "parity"), "distinct")
 
     keys = F.expr("""flatten(transform(rows, (r, i) -> transform(columns, (c, j) ->
         struct(i * size(columns) + j as table, xxhash64(r, c) as key))))""")
@@ -122,8 +133,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5,
 
     def close(x, y):
         differing = sum((F.bit_count(x(c).bitwiseXOR(y(c))) for c in ("sketch_high", "sketch_low")), F.lit(0))
-        return ((differing <= SKETCH_BITS) & (100 * F.least(x("n_shingles"), y("n_shingles"))
-                                              >= percent * F.greatest(x("n_shingles"), y("n_shingles"))))
+        apart = sum((F.bit_count(x("parity")[i].bitwiseXOR(y("parity")[i])) for i in range(PARITY)), F.lit(0))
+        return ((100 * F.least(x("n_shingles"), y("n_shingles")) >= percent * F.greatest(x("n_shingles"), y("n_shingles")))
+                & (differing <= SKETCH_BITS)
+                & ((100 + percent) * apart <= (100 - percent) * (x("n_shingles") + y("n_shingles"))))
 
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "candidates")

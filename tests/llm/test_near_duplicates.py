@@ -5,7 +5,9 @@ from __future__ import annotations
 import itertools
 import random
 
-from snapcount.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+import numpy as np
+
+from snapcount.llm.near_duplicates import _parity, drop_near_duplicates, near_duplicate_groups
 from snapcount.llm.words import spaced_words
 from tests.llm.conftest import prose
 
@@ -54,3 +56,13 @@ def test_odd_tables(spark, documents):
     extra = documents(rows).selectExpr("*", "1 as id", "'k' as keys", "2 as parent", "3 as component_id")
     kept = drop_near_duplicates(extra)
     assert kept.columns == extra.columns and kept.count() == 3
+
+
+def test_parity_maps_never_overstate_the_difference():
+    rng = np.random.default_rng(3)
+    for size, gone, new in ((1, 0, 1), (150, 20, 20), (150, 0, 3), (5000, 900, 400), (40000, 0, 40000)):
+        left = rng.integers(0, 2 ** 63, size, np.uint64)
+        right = np.concatenate([left[gone:], rng.integers(0, 2 ** 63, new, np.uint64)])
+        differing = sum(int(x).bit_count() for x in (_parity(left) ^ _parity(right)).view(np.uint64))
+        assert differing <= gone + new
+        assert gone + new > 50 or differing >= 0.8 * (gone + new) - 1
