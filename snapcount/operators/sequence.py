@@ -7,44 +7,30 @@ into one task, and one live video can hold a tenth or more of all rows.
 
 :func:`previous_rows` and :func:`last_known` therefore work in two levels:
 
-1. A cheap aggregate counts rows per key.  Keys above
-   ``Segmenting.rows_per_segment`` rows are *hot*; at most
-   ``Segmenting.max_hot_keys`` of them are collected (a bounded, small table)
-   and broadcast.  Each hot key's rows are cut into consecutive time segments
-   of about ``rows_per_segment`` rows.  Other keys keep a single segment.
-2. The window runs per ``(key, segment)``.  What a segment needs from before
-   its first row -- the last few raw rows, or each column's last non-NULL
-   value -- is derived from a small per-segment tail table and injected as
-   seed rows that sort ahead of the segment's own rows.
-
-Without hot keys this is exactly a window partitioned by the key.  When there
-are more hot keys than may be broadcast, every key is cut into fixed time
-buckets instead, which needs no lookup table at all.
+1. Each key's rows are cut into segments of fixed width in time, and the window
+   runs per ``(key, segment)``.
+2. What a segment needs from before its first row -- the last few raw rows, or
+   each column's last non-NULL value -- is derived from a small per-segment tail
+   table and injected as seed rows that sort ahead of the segment's own rows.
+
+The result is that of a window partitioned by the key alone.  The plan is the
+same at every size and for every key, and planning it runs no Spark job.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
 class Segmenting:
-    """How hot keys are split.
+    """How keys are split: width of a segment in seconds, a week by default."""
 
-    rows_per_segment: target rows per window task for a hot key.
-    max_hot_keys: most hot keys kept in the broadcast lookup table.
-    bucket_seconds: fixed segment width when there are more hot keys than that.
-    """
-
-    rows_per_segment: int = 2_000_000
-    max_hot_keys: int = 10_000
-    bucket_seconds: int = 86_400
+    bucket_seconds: int = 7 * 86_400
 
 
 DEFAULT_SEGMENTING = Segmenting()
@@ -60,42 +46,10 @@ def _desc(order: Sequence[str]) -> list[Column]:
     return [F.col(c).desc_nulls_last() for c in order]
 
 
-def with_segments(df: DataFrame, key: str, time: str,
-                  cfg: Segmenting | None = None) -> DataFrame | None:
-    """Add the segment column, or return None when no key is hot.
-
-    Runs one aggregate job over (key, time); the collected result holds at
-    most ``max_hot_keys + 1`` rows.
-    """
-    cfg = cfg or DEFAULT_SEGMENTING
-    secs = F.unix_seconds(F.col(time))
-    hot = (
-        df.groupBy(F.col(key).alias("_hk"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_lo"), F.max(secs).alias("_hi"))
-        .where(F.col("_n") > F.lit(cfg.rows_per_segment))
-        .limit(cfg.max_hot_keys + 1)
-        .collect()
-    )
-    if not hot:
-        return None
-    if len(hot) > cfg.max_hot_keys:
-        return df.withColumn(_SEG, F.floor(secs / F.lit(cfg.bucket_seconds)))
-    rows = []
-    for r in hot:
-        lo, hi = (r["_lo"] or 0), (r["_hi"] or 0)
-        pieces = max(1, math.ceil(r["_n"] / cfg.rows_per_segment))
-        rows.append((r["_hk"], lo, max(1, math.ceil((hi - lo + 1) / pieces))))
-    schema = T.StructType([
-        T.StructField("_hk", df.schema[key].dataType, True),
-        T.StructField("_lo", T.LongType(), False),
-        T.StructField("_width", T.LongType(), False),
-    ])
-    # The lookup table is bounded by max_hot_keys rows, so broadcasting it is safe.
-    lookup = df.sparkSession.createDataFrame(rows, schema)
-    joined = df.join(F.broadcast(lookup), df[key].eqNullSafe(lookup["_hk"]), "left")
-    seg = F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(
-        F.floor((secs - F.col("_lo")) / F.col("_width")))
-    return joined.withColumn(_SEG, seg).drop("_hk", "_lo", "_width")
+def with_segments(df: DataFrame, time: str, cfg: Segmenting | None = None) -> DataFrame:
+    """Add the segment column; rows without a time form a segment of their own."""
+    width = (cfg or DEFAULT_SEGMENTING).bucket_seconds
+    return df.withColumn(_SEG, F.floor(F.unix_seconds(F.col(time)) / F.lit(width)))
 
 
 def previous_rows(df: DataFrame, key: str, order: Sequence[str], lags: dict[str, int],
@@ -118,9 +72,7 @@ def previous_rows(df: DataFrame, key: str, order: Sequence[str], lags: dict[str,
         exprs[_HAS_PREV] = F.lag(F.lit(1), 1).over(w).isNotNull()
         return frame.withColumns(exprs)
 
-    segd = with_segments(df, key, order[0], cfg)
-    if segd is None:
-        return add_lags(df, Window.partitionBy(key).orderBy(*_asc(order)))
+    segd = with_segments(df, order[0], cfg)
 
     # Last `depth` rows of each segment; WindowGroupLimit trims them map-side.
     w_desc = Window.partitionBy(key, _SEG).orderBy(*_desc(order))
@@ -169,9 +121,7 @@ def last_known(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str
         exprs[_HAS_PREV] = F.lag(F.lit(1), 1).over(w).isNotNull()
         return frame.withColumns(exprs)
 
-    segd = with_segments(df, key, order[0], cfg)
-    if segd is None:
-        return add_fills(df, Window.partitionBy(key).orderBy(*_asc(order)))
+    segd = with_segments(df, order[0], cfg)
 
     ord_struct = F.struct(*[F.col(c) for c in order])
     # Per segment: each column's last non-NULL value (partial aggregation).

@@ -115,15 +115,13 @@ def assign_runs(rows: DataFrame, key: str, gap_seconds: int = RUN_GAP_SECONDS,
                 cfg: Segmenting | None = None) -> DataFrame:
     """Add ``run_start``: rows of a key split where consecutive times are more than
     ``gap_seconds`` apart.  Rows must have non-NULL key and time."""
-    order = ["extraction_time", "fetch_id"]
-    prev = previous_rows(rows, key, order, {"extraction_time": 1}, cfg)
-    gap = F.unix_seconds("extraction_time") - F.unix_seconds("extraction_time__lag1")
-    starts = prev.withColumn(
-        "_start", F.when(F.col("extraction_time__lag1").isNull() | (gap > gap_seconds),
-                         F.col("extraction_time"))).drop("extraction_time__lag1", "_seq_has_prev")
-    runs = last_known(starts, key, order, ["_start"], cfg)
-    return runs.withColumn("run_start", F.col("_start__last")).drop(
-        "_start", "_start__last", "_start__before", "_seq_has_prev")
+    time = "extraction_time"
+    # Runs are found over distinct times, so that rows polled in one second cannot fall apart.
+    times = previous_rows(rows.select(key, time).distinct(), key, [time], {time: 1}, cfg)
+    gap = F.unix_seconds(time) - F.unix_seconds(f"{time}__lag1")
+    starts = times.select(key, time, F.when(F.col(f"{time}__lag1").isNull() | (gap > gap_seconds), F.col(time)).alias("_start"))
+    runs = last_known(starts, key, [time], ["_start"], cfg)
+    return rows.join(runs.select(key, time, F.col("_start__last").alias("run_start")), [key, time])
 
 
 def run_spans(rows: DataFrame, key: str = "channel_id", gap_seconds: int = RUN_GAP_SECONDS,

@@ -103,14 +103,11 @@ def test_wide_counters_do_not_overflow(spark):
     assert r.engagement_rate == pytest.approx(2.0)
 
 
-@pytest.mark.parametrize("cfg", [Segmenting(rows_per_segment=40),
-                                 Segmenting(rows_per_segment=40, max_hot_keys=2,
-                                            bucket_seconds=6 * 3600)],
-                         ids=["hot-keys-split", "every-key-bucketed"])
+@pytest.mark.parametrize("cfg", [Segmenting(), Segmenting(bucket_seconds=600)], ids=["weeks", "ten-minutes"])
 @pytest.mark.parametrize("fill", ["previous", "forward"])
-def test_split_hot_keys_give_the_same_rows(spark, odd_dir, cfg, fill):
+def test_segments_give_the_rows_of_one_window(spark, odd_dir, cfg, fill):
     polls = video_polls(spark, odd_dir)
-    plain = normalize(enrich_videos(polls, fill=fill).toPandas())
+    plain = normalize(enrich_videos(polls, fill=fill, cfg=Segmenting(bucket_seconds=10 ** 12)).toPandas())
     split = normalize(enrich_videos(polls, fill=fill, cfg=cfg).toPandas())
     assert plain.equals(split)
 
