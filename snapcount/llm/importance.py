@@ -52,7 +52,7 @@ def _copy_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count(batches: Iterator[pa.RecordBatch], kinds: int) -> Iterator[pa.RecordBatch]:
-    """Per kind of text, the weight of the task's documents (bucket -1) and of those that hold each n-gram."""
+    """Per kind of text, the weight of the task's documents (the last bucket) and of those that hold each n-gram."""
     counts = np.zeros((kinds, BUCKETS + 1))
     for batch in batches:
         for text, kind, weight in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
@@ -85,11 +85,15 @@ def fit(docs: DataFrame, labels: DataFrame, kinds: int) -> tuple[np.ndarray, np.
     keyed = stored(docs.mapInArrow(_copy_keys, f"id {dict(docs.dtypes)['id']}, copy_key long").join(labels, "id"), "copy-keys")
     votes = keyed.groupBy("copy_key").agg((1 / F.count("*")).alias("vote"))
     votes = keyed.join(votes, "copy_key").select("id", "kind", "vote")
+    names = [f"n_{kind}" for kind in range(kinds)]
     table = (docs.join(votes, "id").select("text", "kind", "vote")
              .mapInArrow(partial(_count, kinds=kinds), "bucket long, kind long, n double")
-             .groupBy("kind", "bucket").agg(F.sum("n").alias("n")).toPandas())
+             .groupBy("bucket").agg(*[F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0.0)).alias(name)
+                                      for kind, name in enumerate(names)]))
+    # An n-gram of fewer documents can't differ by enough deviations, so it is never telling.
+    table = table.where((F.col("bucket") == BUCKETS) | (sum(map(F.col, names), F.lit(0.0)) > TELLING / 2)).toPandas()
     counts = np.zeros((kinds, BUCKETS + 1))
-    counts[table["kind"], table["bucket"]] = table["n"]
+    counts[:, table["bucket"]] = table[names].to_numpy().T
     total = counts[:, -1:]
     shares = total[:, 0] / total.sum() if total.sum() else np.full(kinds, 1 / kinds)
     ratios = np.zeros((kinds, BUCKETS), np.float32)
