@@ -2,10 +2,9 @@
 
 from snapcount.functions.metrics import (comment_rate, engagement_rate, hundreds,
                                          like_rate, parse_counter, safe_ratio)
-from snapcount.functions.timegrain import (epoch_seconds, utc_date, utc_day_start,
-                                           utc_hour, utc_truncate)
+from snapcount.functions.timegrain import utc_date, utc_hour, utc_truncate
 
 __all__ = [
     "comment_rate", "engagement_rate", "hundreds", "like_rate", "parse_counter",
-    "safe_ratio", "epoch_seconds", "utc_date", "utc_day_start", "utc_hour", "utc_truncate",
+    "safe_ratio", "utc_date", "utc_hour", "utc_truncate",
 ]

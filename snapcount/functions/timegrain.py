@@ -17,11 +17,6 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def epoch_seconds(ts) -> Column:
-    """Whole seconds since 1970-01-01 UTC."""
-    return F.unix_seconds(_c(ts))
-
-
 def utc_truncate(ts, grain: str) -> Column:
     """Truncate a timestamp to a UTC minute, hour or day; NULL stays NULL."""
     step = _GRAIN_SECONDS[grain]
@@ -33,10 +28,6 @@ def utc_hour(ts) -> Column:
     return utc_truncate(ts, "hour")
 
 
-def utc_day_start(ts) -> Column:
-    return utc_truncate(ts, "day")
-
-
 def utc_date(ts) -> Column:
     """The UTC calendar date of a timestamp as DATE."""
     secs = F.unix_seconds(_c(ts))
