@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from snapcount.llm.near_duplicates import near_duplicate_groups
 from snapcount.llm.store import landed, stored
 
 #: Hash buckets of the n-gram models, which bounds what is broadcast.
@@ -41,14 +42,12 @@ def ngrams(text: bytes | None) -> np.ndarray:
     return np.unique(np.concatenate([found, np.fromiter(map(crc32, starts), np.int64, len(starts)) * 0x2545F491 >> 5]) % BUCKETS)
 
 
-def _copy_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A key that close copies of a text mostly share: the least hash of two words in a row."""
-    for batch in batches:
-        keys = []
-        for text in batch.column(1):
-            hashes = np.fromiter(map(crc32, (text.as_py() or b"").split()), np.int64)
-            keys.append(int(((hashes[1:] * 31 + hashes[:-1]) * 0x9E3779B1 & 0xFFFFFFFFFFFF).min(initial=2 ** 62)))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.int64())], ["id", "copy_key"])
+def shared_votes(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(id, kind, vote) of the labelled documents: near copies, confirmed on their full texts, share one vote."""
+    groups = near_duplicate_groups(docs.join(labels, "id", "left_semi"), id_col="id").select("id", "component_id").distinct()
+    keyed = stored(groups.join(labels, "id"), "copy-groups")
+    votes = keyed.groupBy(F.col("component_id").alias("copies")).agg((1 / F.count("*")).alias("vote"))
+    return keyed.join(votes, F.col("component_id").eqNullSafe(F.col("copies"))).select("id", "kind", "vote")
 
 
 def _count(batches: Iterator[pa.RecordBatch], kinds: int) -> Iterator[pa.RecordBatch]:
@@ -82,11 +81,8 @@ def fit(docs: DataFrame, labels: DataFrame, kinds: int) -> tuple[np.ndarray, np.
     ``docs``: id, text; ``labels``: id, kind from 1 (the target) to ``kinds``.  All labelled documents
     count, but close copies share one vote, so that a text is not telling for being copied often.
     """
-    keyed = stored(docs.mapInArrow(_copy_keys, f"id {dict(docs.dtypes)['id']}, copy_key long").join(labels, "id"), "copy-keys")
-    votes = keyed.groupBy("copy_key").agg((1 / F.count("*")).alias("vote"))
-    votes = keyed.join(votes, "copy_key").select("id", "kind", "vote")
     names = [f"n_{kind}" for kind in range(kinds)]
-    table = (docs.join(votes, "id").select("text", "kind", "vote")
+    table = (docs.join(shared_votes(docs, labels), "id").select("text", "kind", "vote")
              .mapInArrow(partial(_count, kinds=kinds), "bucket long, kind long, n double")
              .groupBy("bucket").agg(*[F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0.0)).alias(name)
                                       for kind, name in enumerate(names)]))

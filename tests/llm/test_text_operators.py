@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapcount.llm.decontamination import benchmark_overlap, drop_contaminated
-from snapcount.llm.importance import importance
+from snapcount.llm.importance import importance, shared_votes
 from snapcount.llm.mixing import mixed_documents, sampled_copies, target_words
 from snapcount.llm.token_records import framed, read_token_records, token_records, unframed, write_token_records
 from tests.llm.conftest import prose
@@ -147,3 +147,11 @@ def test_importance_separates_held_out_documents(spark, documents):
     assert sum(r.kept for r in importance(docs, labels, 2, keep=100).collect()) == 100
     assert importance(docs, labels.limit(0), 2).where("kept").count() == 602
     assert importance(documents([]), labels, 2).count() == 0
+
+
+def test_only_near_copies_share_a_vote(spark, documents):
+    common = prose(1, 100)
+    texts = [" ".join(common + prose(50 + i, 60)) for i in range(20)]       # unlike texts with many word pairs in common
+    docs = documents([*texts, texts[0], texts[0] + " more"]).select(F.col("doc_id").alias("id"), "text")
+    got = {r.id: r.vote for r in shared_votes(docs, docs.select("id", F.lit(1).alias("kind"))).collect()}
+    assert got == {i: 1 / 3 if i in (0, 20, 21) else 1.0 for i in range(22)}
