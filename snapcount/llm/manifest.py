@@ -13,7 +13,6 @@ No task ever sees more of a tree than a superblock and one path.
 
 from __future__ import annotations
 
-from functools import partial
 from hashlib import sha256
 from typing import Iterator
 
@@ -102,7 +101,7 @@ def _climb(nodes: DataFrame, height: int) -> list[DataFrame]:
     levels = [nodes]
     while (levels[-1].agg(F.max("total")).first()[0] or 1) > 1:
         blocks = _blocks(levels[-1].select("tree", "rank", "total", "digest"), height)
-        levels.append(stored(blocks.applyInPandas(partial(_reduce, height=height), _NODES), "tree-level"))
+        levels.append(stored(blocks.applyInPandas(lambda nodes: _reduce(nodes, height), _NODES), "tree-level"))
     return levels
 
 
@@ -110,7 +109,7 @@ def _descend(levels: list[DataFrame], paths: DataFrame, height: int) -> DataFram
     """From the paths of the last level's superblocks to those of the first level's nodes."""
     for nodes in reversed(levels):
         paths = stored(_blocks(nodes.select("tree", "rank", "total", "digest"), height).cogroup(_outer(paths))
-                       .applyInPandas(partial(_extend, height=height), _PATHS), "paths")
+                       .applyInPandas(lambda nodes, outer: _extend(nodes, outer, height), _PATHS), "paths")
     return paths
 
 
@@ -145,7 +144,7 @@ def dataset_manifest(docs: DataFrame, leaf: Column, presented: Column | None = N
 
     leaves = forest[0].withColumn("id", F.col("id").cast("string"))
     return (_blocks(leaves, height).cogroup(_outer(_descend(forest[1:-1], paths, height)))
-            .applyInPandas(partial(_prove, height=height), _PROOFS)
+            .applyInPandas(lambda leaves, outer: _prove(leaves, outer, height), _PROOFS)
             .withColumn("verified", F.col("folded_root") == F.col("root"))
             .select(F.col("id").cast(kind).alias(id_col), "leaf", "subroot", "root", "proof", "folded_root", "verified"))
 
