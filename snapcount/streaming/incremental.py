@@ -7,6 +7,10 @@ micro-batch may hold several such hours (after downtime, or when a backlog
 is processed with ``availableNow``) and the rules below are applied hour by
 hour inside it, so results do not depend on how hours fall into micro-batches.
 
+An hour may also arrive in several files.  The newest hour is therefore held
+back as raw rows until a row of a later hour arrives or :meth:`IncrementalLoad.close`
+declares it complete; only complete hours are judged and stored.
+
 Rules per entity (a video, or a channel):
 
 * a row is *late* when an earlier landing hour already held a row of the same
@@ -17,11 +21,15 @@ Rules per entity (a video, or a channel):
   poll time, landed time, fetch id, exactly as the batch job would over all
   non-late rows -- their predecessors may lie in earlier micro-batches.
 
+Rows without an id form one series and are never late, so a later landing can
+still change what they are filled from.  They are kept as they landed and are
+repaired together whenever the table is read.
+
 State between micro-batches is a small table: each entity's last two
 non-late raw rows and the greatest poll time seen.  Outputs and state are
-written under folders named by the micro-batch id and overwritten when a
-batch is replayed, so a replay after a failure gives the same files
-(exactly once).
+written under folders named by a step number that follows from the
+micro-batch id, and overwritten when a batch is replayed, so a replay after a
+failure gives the same files (exactly once).
 """
 
 from __future__ import annotations
@@ -92,22 +100,20 @@ def flag_late_rows(rows: DataFrame, state: DataFrame, key: str) -> DataFrame:
     return flagged.withColumn("is_late", late).drop(_HOUR)
 
 
-def process_landing(rows: DataFrame, state: DataFrame, series: Series,
-                    order: Sequence[str] = LANDING_ORDER):
-    """One micro-batch: returns (flagged rows, stored rows, late rows, new state)."""
+def repaired(on_time: DataFrame, state: DataFrame, series: Series, order: Sequence[str] = LANDING_ORDER) -> DataFrame:
+    """The on-time rows of one step after the batch transform, which sees the state's rows before them."""
+    both = (on_time.withColumn(_PICK, F.lit(True))
+            .unionByName(state.select(*on_time.columns).withColumn(_PICK, F.lit(False))))
+    return series.transform(both, order).where(F.col(_PICK)).drop(_PICK)
+
+
+def next_state(rows: DataFrame, state: DataFrame, series: Series, order: Sequence[str] = LANDING_ORDER) -> DataFrame:
+    """Each entity's last two on-time rows and greatest poll time, after the flagged ``rows`` of one step."""
     key, cols = series.key, series.schema.fieldNames()
-    flagged = flag_late_rows(rows.select(*cols), state, key)
-    on_time = flagged.where(~F.col("is_late")).select(*cols)
-    late = flagged.where(F.col("is_late")).select(*cols)
-    seeds = state.select(*cols)
-    both = on_time.withColumn(_PICK, F.lit(True)).unionByName(seeds.withColumn(_PICK, F.lit(False)))
-    stored = series.transform(both, order).where(F.col(_PICK)).drop(_PICK)
-    tail = last_rows(on_time.unionByName(seeds), key, order, 2)
-    seen = (rows.select(key, F.col("extraction_time").alias(_SEEN))
-            .unionByName(state.select(key, _SEEN))
-            .groupBy(F.col(key).alias("_k")).agg(F.max(_SEEN).alias(_SEEN)))
-    new_state = tail.join(seen, tail[key].eqNullSafe(seen["_k"]), "left").drop("_k")
-    return flagged, stored, late, new_state.select(*state_schema(series).fieldNames())
+    tail = last_rows(rows.where("not is_late").select(*cols).unionByName(state.select(*cols)), key, order, 2)
+    seen = (rows.select(key, F.col("extraction_time").alias(_SEEN)).unionByName(state.select(key, _SEEN))
+            .groupBy(key).agg(F.max(_SEEN).alias(_SEEN)))
+    return tail.join(seen, key).select(*state_schema(series).fieldNames())
 
 
 class BatchFolders:
@@ -125,13 +131,19 @@ class BatchFolders:
     def read_part(self, spark: SparkSession, batch_id: int, schema: T.StructType) -> DataFrame:
         return spark.read.schema(schema).parquet(self.part(batch_id))
 
-    def latest_id(self, spark: SparkSession) -> int | None:
-        """The greatest micro-batch id written so far, also if that batch left no rows."""
+    def latest_id(self, spark: SparkSession, before: int | None = None) -> int | None:
+        """The greatest id written so far (below ``before``), also if that batch left no rows."""
         try:
             files = spark.read.parquet(self.path).inputFiles()
         except AnalysisException:
             return None
-        return max((int(re.search(r"batch_id=([0-9]+)/", f)[1]) for f in files), default=None)
+        ids = {int(re.search(r"batch_id=([0-9]+)/", f)[1]) for f in files}
+        return max((i for i in ids if before is None or i < before), default=None)
+
+    def read_before(self, spark: SparkSession, batch_id: int, schema: T.StructType) -> DataFrame:
+        """The newest part older than ``batch_id``; no rows if there is none."""
+        last = self.latest_id(spark, batch_id)
+        return spark.createDataFrame([], schema) if last is None else self.read_part(spark, last, schema)
 
     def read_all(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame | None:
         """Every written batch, without the batch id; None when nothing was written."""
@@ -165,8 +177,10 @@ def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, name: str)
 class IncrementalLoad:
     """The incremental load of one entity kind into folders under ``base``.
 
-    ``table`` holds the stored rows, ``late`` the late rows, ``flagged`` every
-    row with its ``is_late`` flag, ``state`` the per-entity tail.
+    ``table`` holds the stored rows that have an id, ``flagged`` every judged
+    row with its ``is_late`` flag, ``late`` the late ones, ``state`` the
+    per-entity tail and ``open`` the raw rows of the newest landed hour.
+    Consumers are called with the rows stored in each step and its number.
     """
 
     def __init__(self, spark: SparkSession, base: str, series: Series = VIDEOS,
@@ -177,36 +191,70 @@ class IncrementalLoad:
         self.late = BatchFolders(f"{self.base}/late")
         self.flagged = BatchFolders(f"{self.base}/flagged")
         self.state = BatchFolders(f"{self.base}/state")
+        self.open = BatchFolders(f"{self.base}/open")
         self.checkpoint = f"{self.base}/checkpoint"
 
-    def _prior_state(self, batch_id: int) -> DataFrame:
-        schema = state_schema(self.series)
-        if batch_id == 0:
-            return self.spark.createDataFrame([], schema)
-        return self.state.read_part(self.spark, batch_id - 1, schema)
-
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        state = self._prior_state(batch_id)
-        flagged, stored, late, new_state = process_landing(batch, state, self.series)
-        if not batch.isEmpty():
-            self.table.write(stored, batch_id)
-            self.late.write(late, batch_id)
-            self.flagged.write(flagged, batch_id)
-            written = self.table.read_part(self.spark, batch_id, stored.schema)
+        """One micro-batch of the stream.  Steps have even numbers; the odd ones between them are for closing an hour."""
+        waiting = self.open.read_before(self.spark, 2 * batch_id, self.series.schema)
+        rows = batch.select(*self.series.schema.fieldNames()).unionByName(waiting)
+        newest = rows.agg(F.max(utc_hour("landed_at"))).first()[0]
+        if newest is None:
+            return
+        complete = utc_hour("landed_at") < F.lit(newest)
+        self._store(rows.where(complete), 2 * batch_id)
+        self.open.write(rows.where(~complete), 2 * batch_id)
+
+    def close(self) -> None:
+        """Declare the newest landed hour complete: judge and store the rows held back."""
+        last = self.open.latest_id(self.spark)
+        if last is None or last % 2:
+            return
+        self._store(self.open.read_part(self.spark, last, self.series.schema), last + 1)
+        self.open.write(self.spark.createDataFrame([], self.series.schema), last + 1)
+
+    def _store(self, rows: DataFrame, step: int) -> None:
+        spark, key = self.spark, self.series.key
+        if rows.isEmpty():
+            return
+        state = self.state.read_before(spark, step, state_schema(self.series))
+        flagged = flag_late_rows(rows, state, key)
+        self.flagged.write(flagged, step)
+        flagged = self.flagged.read_part(spark, step, flagged.schema)
+        self.late.write(flagged.where("is_late").select(*rows.columns), step)
+        named = flagged.where(F.col(key).isNotNull())
+        stored = repaired(named.where("not is_late").select(*rows.columns), state, self.series)
+        self.table.write(stored, step)
+        self.state.write(next_state(named, state, self.series), step)
+        if self.consumers:
+            unnamed = self._without_id(step).where(F.col("batch_id") == step).drop("batch_id")
+            written = self.table.read_part(spark, step, stored.schema).unionByName(unnamed)
             for consume in self.consumers:
-                consume(written, batch_id)
-        self.state.write(new_state, batch_id)
+                consume(written, step)
+
+    def _without_id(self, up_to: int | None = None) -> DataFrame:
+        """The repaired rows without an id, with the step that judged them."""
+        rows = self.spark.read.parquet(self.flagged.path).where(F.col(self.series.key).isNull())
+        if up_to is not None:
+            rows = rows.where(F.col("batch_id") <= up_to)
+        return self.series.transform(rows.select(*self.series.schema.fieldNames(), "batch_id"), LANDING_ORDER)
 
     def run(self, source_folder: str, pattern: str = "*.parquet",
-            max_files: int | None = None) -> None:
+            max_files: int | None = None, close: bool = True) -> None:
+        """Load everything landed so far.  ``close`` says that no more rows of the newest landed hour will come."""
         stream = landing_stream(self.spark, source_folder, self.series.schema, pattern, max_files)
         run_until_caught_up(stream, self.handle, self.checkpoint, f"load_{self.series.key}")
+        if close:
+            self.close()
 
     def stored_rows(self) -> DataFrame:
-        return self.table.read_all(self.spark)
+        """The table: all complete hours' rows that were not late."""
+        if self.flagged.latest_id(self.spark) is None:
+            return self.series.transform(self.spark.createDataFrame([], self.series.schema), LANDING_ORDER)
+        return self.table.read_all(self.spark).unionByName(self._without_id().drop("batch_id"))
 
-    def late_rows(self) -> DataFrame:
+    def late_rows(self) -> DataFrame | None:
         return self.late.read_all(self.spark)
 
-    def flagged_rows(self) -> DataFrame:
+    def flagged_rows(self) -> DataFrame | None:
         return self.flagged.read_all(self.spark)

@@ -38,9 +38,7 @@ class SeenMax:
         self.spark, self.folders = spark, BatchFolders(path)
 
     def before(self, batch_id: int):
-        if batch_id == 0:
-            return None
-        row = self.folders.read_part(self.spark, batch_id - 1, _SEEN).first()
+        row = self.folders.read_before(self.spark, batch_id, _SEEN).first()
         return None if row is None else row["seen_max"]
 
     def write(self, value, batch_id: int) -> None:
@@ -113,8 +111,7 @@ class TrendKeeper:
 
     def __call__(self, stored: DataFrame, batch_id: int) -> None:
         seen = self.seen.before(batch_id)
-        prior = (self.open.read_part(self.spark, batch_id - 1, self.schema) if batch_id
-                 else self.spark.createDataFrame([], self.schema))
+        prior = self.open.read_before(self.spark, batch_id, self.schema)
         sums = merge_trend(prior, trend_sums(keep_behind_watermark(stored, seen, self.delay)))
         seen_after = batch_max_time(stored, seen)
         wm = next_watermark(seen_after, self.delay)
@@ -144,8 +141,7 @@ class TopVideosKeeper:
 
     def __call__(self, stored: DataFrame, batch_id: int) -> None:
         part = stored.select("video_id", "title", "view_count", "like_count", "comment_count")
-        if batch_id:
-            part = part.unionByName(self.peaks.read_part(self.spark, batch_id - 1, part.schema))
+        part = part.unionByName(self.peaks.read_before(self.spark, batch_id, part.schema))
         peaks = (part.groupBy("video_id", "title")
                  .agg(F.max("view_count").alias("view_count"), F.max("like_count").alias("like_count"),
                       F.max("comment_count").alias("comment_count")))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from snapcount.functions import utc_hour
+from snapcount.schemas import VIDEO_POLLS, VIDEO_STATS_COLUMNS
 from snapcount.sources.tables import video_polls
 from snapcount.streaming import jobs as streams
 from snapcount.streaming.incremental import IncrementalLoad
@@ -54,3 +56,38 @@ def test_replayed_batch_is_not_loaded_twice(spark, tmp_path, tiny_dir):
     first = load.stored_rows().count()
     IncrementalLoad(spark, out).run(landing)
     assert IncrementalLoad(spark, out).stored_rows().count() == first
+
+
+def test_restart_with_an_hour_in_two_files(spark, tmp_path, odd_dir):
+    """The landing is cut inside a landed hour, and rows without an id land out of order."""
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    polls = video_polls(spark, odd_dir)
+    middle = polls.select(F.percentile_approx(F.unix_seconds("landed_at"), 0.5)).first()[0] // 3600 * 3600 + 1700
+    first = F.unix_seconds("landed_at") < middle
+    polls.where(first).write.parquet(landing)
+    IncrementalLoad(spark, out).run(landing, close=False)
+    polls.where(~first).write.mode("append").parquet(landing)
+    load = IncrementalLoad(spark, out)
+    load.run(landing)
+    assert_same(load.stored_rows().select(*VIDEO_STATS_COLUMNS), streams.INCREMENTAL_LOAD_SQL, odd_dir)
+    assert load.late_rows().count() + load.stored_rows().count() == polls.count()
+
+
+def test_an_hour_in_two_files_is_judged_as_one(spark, tmp_path):
+    """An older poll in the hour's second file isn't late, and changes the newer one of the first file."""
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+
+    def land(fetch_id, polled, views, landed):
+        row = (fetch_id, datetime(2026, 2, 1, 10, polled), "v", "c", "t", None, views, 1, 1, datetime(2026, 2, 1, landed, fetch_id))
+        spark.createDataFrame([row], VIDEO_POLLS).write.mode("append").parquet(landing)
+        load = IncrementalLoad(spark, out)
+        load.run(landing, close=False)
+        return load
+
+    land(1, 30, 100, 11)
+    land(2, 20, 70, 11)
+    load = land(3, 25, 80, 12)
+    assert {(r.fetch_id, r.view_change) for r in load.stored_rows().collect()} == {(2, 70), (1, 30)}
+    load.close()
+    load.close()
+    assert [r.fetch_id for r in load.late_rows().collect()] == [3]
