@@ -1,9 +1,10 @@
 """Choosing documents by importance resampling over hashed n-gram models.
 
-A model of the target text and models of the other kinds of raw text give the
-share of documents that hold each hashed n-gram.  A document's importance
-weight is its likelihood as target text over its likelihood as raw text, raw
-text being a mixture of all kinds.  Adding Gumbel noise to the log weights and
+A model of the target text and models of raw text give the share of documents
+that hold each hashed n-gram.  Raw text is a mixture: of the kinds that are
+labelled, and of whatever else the documents without a label hold, so junk that
+no label describes counts as well.  A document's importance weight is its
+likelihood as target text over its likelihood as raw text.  Adding Gumbel noise to the log weights and
 taking the largest ones draws documents without replacement in proportion to
 their weights.
 """
@@ -19,8 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from snapcount.llm.near_duplicates import near_duplicate_groups
 from snapcount.llm.store import landed, stored
+from snapcount.llm.words import hash_runs, hash_words, spaced_words
 
 #: Hash buckets of the n-gram models, which bounds what is broadcast.
 BUCKETS = 2 ** 20
@@ -28,26 +29,50 @@ BUCKETS = 2 ** 20
 TELLING = 4.5
 #: Log ratio from which an n-gram speaks against the target.  Lesser ones add up over long texts and only tell how rich they are.
 AGAINST = 2.0
-#: Probability of being target text down to which a document counts as wanted when no number is given.
-DOUBT = 0.01
+#: Share of documents that are taken to be of no labelled kind before their text is seen.
+UNKNOWN = 0.01
+#: Of so many labelled documents one is held out of the models; these set the cut when no number is given.
+HELD_OUT = 5
+#: Unwanted documents kept that weigh as much as one wanted document lost, in shares of each.
+LOSS = 5
 
 _TOKEN = re.compile(rb"[A-Za-z0-9\x80-\xff]+|[^\sA-Za-z0-9\x80-\xff]+")
 
 
 def ngrams(text: bytes | None) -> np.ndarray:
-    """Distinct buckets of a text's tokens and of the four bytes that each token starts with."""
-    tokens = set(_TOKEN.findall(text or b""))
+    """Distinct buckets of a text's tokens, of the four bytes that each starts with, and of how many pairs repeat a token.
+
+    Other pairs are left out: each is too rare to tell, and together they only tell how rich a text is.
+    """
+    tokens = _TOKEN.findall(text or b"")
+    words = np.fromiter(map(crc32, tokens), np.int64, len(tokens))
     starts = {t[:4] for t in tokens}
-    found = np.fromiter(map(crc32, tokens), np.int64, len(tokens))
-    return np.unique(np.concatenate([found, np.fromiter(map(crc32, starts), np.int64, len(starts)) * 0x2545F491 >> 5]) % BUCKETS)
+    starts = np.fromiter(map(crc32, starts), np.int64, len(starts)) * 0x2545F491 >> 5
+    repeats = [10 * int((words[1:] == words[:-1]).sum()) // len(words)] if len(words) else []      # in tenths
+    return np.unique(np.concatenate([words, starts, np.array(repeats, np.int64)]) % BUCKETS)
 
 
-def shared_votes(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(id, kind, vote) of the labelled documents: near copies, confirmed on their full texts, share one vote."""
-    groups = near_duplicate_groups(docs.join(labels, "id", "left_semi"), id_col="id").select("id", "component_id").distinct()
-    keyed = stored(groups.join(labels, "id"), "copy-groups")
-    votes = keyed.groupBy(F.col("component_id").alias("copies")).agg((1 / F.count("*")).alias("vote"))
-    return keyed.join(votes, F.col("component_id").eqNullSafe(F.col("copies"))).select("id", "kind", "vote")
+def _copy_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A key per text that close copies mostly share and other texts don't: two minhashes of its runs of five words."""
+    factors = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
+    for batch in batches:
+        keys = []
+        for text in batch.column(1):
+            words = hash_words(spaced_words(text.as_py()))
+            runs = hash_runs(words, min(5, len(words))) if len(words) else np.zeros(1, np.uint64)
+            keys.append([(runs * f).min() for f in factors])
+        if keys:
+            high, low = np.array(keys, np.uint64).view(np.int64).T
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(high), pa.array(low)], ["id", "high", "low"])
+
+
+def shared_votes(texts: DataFrame, labels: DataFrame, kinds: int) -> DataFrame:
+    """(id, kind, vote) of all documents: copies of one kind share one vote.  Without a label the kind is ``kinds`` + 1."""
+    keys = stored(texts.where("id is not null").mapInArrow(_copy_keys, f"id {dict(texts.dtypes)['id']}, high long, low long")
+                  .join(labels, "id", "left").fillna(kinds + 1, ["kind"]), "copy-keys")
+    groups = stored(keys.groupBy("high", "low", "kind").agg((1 / F.count("*")).alias("vote")).where("vote < 1"), "copy-groups")
+    return stored(keys.join(groups, ["high", "low", "kind"], "left").select("id", "kind", F.coalesce("vote", F.lit(1.0)).alias("vote")),
+                  "votes")
 
 
 def _count(batches: Iterator[pa.RecordBatch], kinds: int) -> Iterator[pa.RecordBatch]:
@@ -78,31 +103,48 @@ def _weigh(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]
 def fit(docs: DataFrame, labels: DataFrame, kinds: int) -> tuple[np.ndarray, np.ndarray]:
     """Log ratios of each kind's n-gram frequencies to the target's (kind x bucket), and the kinds' shares.
 
-    ``docs``: id, text; ``labels``: id, kind from 1 (the target) to ``kinds``.  All labelled documents
-    count, but close copies share one vote, so that a text is not telling for being copied often.
+    ``docs``: id, text; ``labels``: id, kind from 1 (the target) to ``kinds``.  All documents count; those without a
+    label make one more kind.  Copies share one vote, so that a text is not telling for being copied often.
     """
-    names = [f"n_{kind}" for kind in range(kinds)]
-    table = (docs.join(shared_votes(docs, labels), "id").select("text", "kind", "vote")
-             .mapInArrow(partial(_count, kinds=kinds), "bucket long, kind long, n double")
-             .groupBy("bucket").agg(*[F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0.0)).alias(name)
-                                      for kind, name in enumerate(names)]))
-    # An n-gram of fewer documents can't differ by enough deviations, so it is never telling.
-    table = table.where((F.col("bucket") == BUCKETS) | (sum(map(F.col, names), F.lit(0.0)) > TELLING / 2)).toPandas()
-    counts = np.zeros((kinds, BUCKETS + 1))
-    counts[:, table["bucket"]] = table[names].to_numpy().T
-    total = counts[:, -1:]
-    shares = total[:, 0] / total.sum() if total.sum() else np.full(kinds, 1 / kinds)
-    ratios = np.zeros((kinds, BUCKETS), np.float32)
-    for kind in range(1, kinds):
+    names = [f"n_{kind}" for kind in range(kinds + 1)]
+    table = stored(docs.join(shared_votes(docs, labels, kinds), "id").select("text", "kind", "vote")
+                   .mapInArrow(partial(_count, kinds=kinds + 1), "bucket long, kind long, n double")
+                   .groupBy("bucket").agg(*[F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0.0)).alias(name)
+                                            for kind, name in enumerate(names)]), "ngrams")
+    row = table.where(F.col("bucket") == BUCKETS).first()
+    total = np.array([row[name] if row else 0.0 for name in names])
+    ratios = np.zeros((kinds + 1, BUCKETS), np.float32)
+    for kind in range(1, kinds + 1):
         if not total[0] or not total[kind]:
             continue
-        part = total[kind] / (total[0] + total[kind])
-        both = counts[0, :-1] + counts[kind, :-1]
-        telling = np.abs(counts[kind, :-1] - both * part) > TELLING * np.sqrt(both * part * (1 - part) + 0.25)
-        ratio = np.log((counts[kind, :-1] + part) / total[kind]) - np.log((counts[0, :-1] + 1 - part) / total[0])
-        telling &= ratio > AGAINST
-        ratios[kind, telling] = ratio[telling]
-    return ratios, shares
+        part = float(total[kind] / (total[0] + total[kind]))
+        n, both = F.col(names[kind]), F.col("n_0") + F.col(names[kind])
+        ratio = F.log((n + part) / float(total[kind])) - F.log((F.col("n_0") + 1 - part) / float(total[0]))
+        # Only telling n-grams leave the executors; buckets bound their number.
+        telling = (table.where((F.col("bucket") < BUCKETS) & (ratio > AGAINST)
+                               & (n - both * part > TELLING * F.sqrt(both * part * (1 - part) + 0.25)))
+                   .select("bucket", ratio.alias("ratio")).toPandas())
+        ratios[kind, telling["bucket"].to_numpy(np.int64)] = telling["ratio"].to_numpy(np.float32)
+    labelled = total[:kinds]
+    known = labelled / labelled.sum() if labelled.sum() else np.full(kinds, 1 / kinds)
+    return ratios, np.append(known * (1 - UNKNOWN), UNKNOWN)
+
+
+def _wanted(rows: DataFrame, held_out: DataFrame) -> int:
+    """How many documents to draw: those above the weight that parts the held-out wanted documents best from the others."""
+    step = F.floor(F.greatest(F.least("log_weight", F.lit(50.0)), F.lit(-50.0)) * 10)
+    counts = sorted(rows.join(held_out, "id").groupBy(step.alias("step"))
+                    .agg(F.count_if(F.col("kind") == 1), F.count_if(F.col("kind") > 1)).collect())
+    good, bad = (sum(row[i] for row in counts) for i in (1, 2))
+    if not bad:     # nothing to part from: keep all that weighs as much as some wanted document
+        cut = min((at for at, n_good, _ in counts if n_good), default=-500) - 1
+        return rows.where(step > cut).count()
+    best, cut, lost, kept = bad, -501, 0, bad       # in unwanted documents kept
+    for at, n_good, n_bad in counts:
+        lost, kept = lost + n_good, kept - n_bad
+        if kept + LOSS * lost * bad / max(good, 1) < best:
+            best, cut = kept + LOSS * lost * bad / max(good, 1), at
+    return rows.where(step > cut).count()
 
 
 def importance(docs: DataFrame, labels: DataFrame, kinds: int, keep: int | None = None, seed: int = 0,
@@ -111,22 +153,24 @@ def importance(docs: DataFrame, labels: DataFrame, kinds: int, keep: int | None
 
     ``labels`` gives some documents' kind: 1 for target text, 2 to ``kinds`` for
     other sorts.  Returns one row per input row: the id, ``log_weight`` and
-    ``kept``.  Without ``keep``, as many are drawn as may be target text.  Null and empty texts weigh 0 in logs, like average raw text.
-    Without any labels all weights are equal.  Rows with the same id and text
+    ``kept``.  Without ``keep``, as many are drawn as lie above the weight that
+    parts labelled documents best which the models haven't seen.  Null and empty texts weigh 0 in logs, like average raw text.
+    Without any labels all weights are equal and all documents are kept.  Rows with the same id and text
     get the same verdict, and ties at the cut are kept.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     labels = (labels.where(F.col(kind_col).between(1, kinds) & F.col(id_col).isNotNull())
               .groupBy(F.col(id_col).alias("id")).agg(F.max(kind_col).alias("kind")))
-    ratios, shares = fit(texts, labels, kinds)
+    held_out = F.pmod(F.xxhash64("id", F.lit("held out")), F.lit(HELD_OUT)) == 0
+    ratios, shares = fit(texts, labels if keep is not None else labels.where(~held_out), kinds)
     model = spark.sparkContext.broadcast((ratios, shares))
     schema = f"id {dict(texts.dtypes)['id']}, log_weight double"
     noise = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) / F.lit(2.0 ** 53) + F.lit(2.0 ** -54)
     rows = stored(texts.mapInArrow(partial(_weigh, model=model), schema)
                   .withColumn("draw", F.col("log_weight") - F.log(-F.log(noise))), "weights")
     if keep is None:
-        keep = rows.where(F.exp("log_weight") * float(shares[0]) >= DOUBT).count()
+        keep = _wanted(rows, labels.where(held_out))
     return rows.select(F.col("id").alias(id_col), "log_weight", (F.col("draw") >= _cut(rows, keep)).alias("kept"))
 
 

@@ -1,7 +1,9 @@
 """Token ids in binary record files, with an index for reads in any order.
 
-A record holds one document's token ids as little-endian 32-bit integers,
-framed so that a reader can check it and skip it:
+A file starts with MAGIC and the width of its ids in bytes: two where the
+tokenizer has no more than 65,536 ids, four otherwise.  Then follow the records.
+One holds a document's token ids as little-endian integers of that width, framed
+so that a reader can check it and skip it:
 
     length in bytes (64 bits) | masked checksum of the length | ids | masked checksum of the ids
 
@@ -29,6 +31,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from snapcount.llm.store import landed
 from snapcount.session import new_run_dir
 
+#: Start of a record file.
+MAGIC = b"tokens\0"
 #: White space before a blank, or a blank at the end; without them, a byte-level tokenizer never joins what a blank divides.
 _WIDE = re.compile(r"\s | \Z")
 #: Words whose ids a task remembers before it starts afresh.
@@ -38,7 +42,7 @@ _INDEX = "part int, record long, id long, file string, position long, before lon
 
 
 class Encoder:
-    """Token ids of texts, as the tokenizer file gives them, as little-endian 32-bit integers.
+    """Token ids of texts, as the tokenizer file gives them, as little-endian integers of ``width`` bytes.
 
     A byte-level tokenizer encodes what lies between single blanks on its own, so
     ids are kept per word and only new words are encoded, together.  Texts with
@@ -54,18 +58,19 @@ class Encoder:
         self.by_word = (cut.get("type") == "ByteLevel" and not cut.get("add_prefix_space") and cut.get("use_regex", True)
                         and not (plan["normalizer"] or plan["truncation"] or plan["post_processor"]))
         self.special = [t["content"] for t in plan["added_tokens"]]
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 2 ** 16 else 4
         self.known: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words, each with the blank before it, in one go."""
         found = self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False)
         blanks = np.cumsum([0] + [len(w) + 1 for w in words])
         ends = np.searchsorted(np.fromiter((o[0] for o in found.offsets), np.int64, len(found)), blanks[1:])
-        ids, start = np.array(found.ids, "<u4").tobytes(), 0
-        for word, end in zip(words, (4 * ends).tolist()):
+        ids, start = np.array(found.ids, f"<u{self.width}").tobytes(), 0
+        for word, end in zip(words, (self.width * ends).tolist()):
             self.known[word] = ids[start:end]
             start = end
 
@@ -75,10 +80,11 @@ class Encoder:
         first, *words = text.split(" ")
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        fresh = set(words).difference(self.known)
-        if fresh:
-            self._learn(list(fresh))
-        return (self._whole(first) if first else b"") + b"".join(map(self.known.__getitem__, words))
+        found = [*map(self.known.get, words)]
+        if None in found:
+            self._learn(list({w for w, ids in zip(words, found) if ids is None}))
+            found = map(self.known.__getitem__, words)
+        return (self._whole(first) if first else b"") + b"".join(found)
 
 
 _ENCODERS: dict[str, Encoder] = {}
@@ -120,19 +126,22 @@ def _opened(folder: str) -> tuple[fs.FileSystem, str]:
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Write one file of records and return its index rows."""
-    encoder, out, number, position = encoder_of(tokenizer), None, 0, 0
-    before, end = 0, struct.pack("<I", end_id)
+    encoder, out, number, before = encoder_of(tokenizer), None, 0, 0
+    head, end = MAGIC + bytes([encoder.width]), end_id.to_bytes(encoder.width, "little")
+    position = len(head)
     store, path = _opened(folder)
     name = f"{uuid.uuid4().hex}.tokens"
     for batch in batches:
         rows = []
-        out = out or store.open_output_stream(f"{path}/{name}")
+        if not out:
+            out = store.open_output_stream(f"{path}/{name}")
+            out.write(head)
         for part, key, text in zip(*(batch.column(i) for i in range(3))):
             ids = encoder.ids(text.as_py() or "") + end
             record = framed(ids)
             out.write(record)
-            rows.append((part.as_py(), number, key.as_py(), name, position, before, len(ids) // 4))
-            number, position, before = number + 1, position + len(record), before + len(ids) // 4
+            rows.append((part.as_py(), number, key.as_py(), name, position, before, len(ids) // encoder.width))
+            number, position, before = number + 1, position + len(record), before + rows[-1][-1]
         kinds = [pa.int32(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
@@ -173,16 +182,19 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Add each index row's token ids, read from its file."""
+    """Add each index row's token ids, read from its file and widened to 32 bits."""
     store, path = _opened(folder)
-    name, stream = None, None
+    name, stream, width = None, None, 4
     for batch in batches:
         found = []
         for file, position in zip(batch.column("file").to_pylist(), batch.column("position").to_pylist()):
             if file != name:
                 name, stream = file, store.open_input_file(f"{path}/{file}")
+                magic, width = stream.read(len(MAGIC)), stream.read(1)[0]
+                if magic != MAGIC:
+                    raise ValueError(f"{file} holds no token records")
             stream.seek(position)
-            found.append(unframed(stream))
+            found.append(np.frombuffer(unframed(stream), f"<u{width}").astype("<u4").tobytes())
         yield batch.append_column("payload", pa.array(found, pa.binary()))
 
 

@@ -149,9 +149,18 @@ def test_importance_separates_held_out_documents(spark, documents):
     assert importance(documents([]), labels, 2).count() == 0
 
 
+def test_junk_that_no_label_describes_is_dropped(spark, documents):
+    """Made-up symbols and digits, of which no document has a label."""
+    texts = [" ".join(prose(i, 80)) for i in range(400)]
+    junk = [" ".join(random.Random(i).choice("#@~^|") * 2 + str(random.Random(i * j).randrange(99)) for j in range(80)) for i in range(200)]
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 400, 2)], "doc_id long, kind int")
+    kept = {r.doc_id for r in importance(documents([*texts, *junk]), labels, 2).where("kept").collect()}
+    assert not kept & set(range(400, 600)) and len(kept) > 390
+
+
 def test_only_near_copies_share_a_vote(spark, documents):
     common = prose(1, 100)
     texts = [" ".join(common + prose(50 + i, 60)) for i in range(20)]       # unlike texts with many word pairs in common
     docs = documents([*texts, texts[0], texts[0] + " more"]).select(F.col("doc_id").alias("id"), "text")
-    got = {r.id: r.vote for r in shared_votes(docs, docs.select("id", F.lit(1).alias("kind"))).collect()}
+    got = {r.id: r.vote for r in shared_votes(docs, docs.select("id", F.lit(1).alias("kind")), 1).collect()}
     assert got == {i: 1 / 3 if i in (0, 20, 21) else 1.0 for i in range(22)}
