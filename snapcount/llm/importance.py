@@ -107,7 +107,8 @@ def fit(docs: DataFrame, labels: DataFrame, kinds: int) -> tuple[np.ndarray, np.
     label make one more kind.  Copies share one vote, so that a text is not telling for being copied often.
     """
     names = [f"n_{kind}" for kind in range(kinds + 1)]
-    table = stored(docs.join(shared_votes(docs, labels, kinds), "id").select("text", "kind", "vote")
+    # Always the same join, since a table of votes per document grows with the documents.
+    table = stored(docs.join(shared_votes(docs, labels, kinds).hint("merge"), "id").select("text", "kind", "vote")
                    .mapInArrow(partial(_count, kinds=kinds + 1), "bucket long, kind long, n double")
                    .groupBy("bucket").agg(*[F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0.0)).alias(name)
                                             for kind, name in enumerate(names)]), "ngrams")
