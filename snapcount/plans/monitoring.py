@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from snapcount.functions import utc_date
 from snapcount.plans.channels import CLEANED_CHANNEL_ROWS_SQL, clean_channel_polls
 from snapcount.sources.tables import channel_polls, read_table, video_polls, watched_channels
 
@@ -17,7 +18,7 @@ def growth_by_day(cleaned: DataFrame) -> DataFrame:
     """
     newest = F.struct("extraction_time", "fetch_id")
     totals = {"subscribers": "subscriber_count", "views": "view_count"}
-    days = (cleaned.groupBy("channel_id", F.to_date("extraction_time").alias("day"))
+    days = (cleaned.groupBy("channel_id", utc_date("extraction_time").alias("day"))
             .agg(*[F.max_by(c, F.when(F.col(c) != 0, newest)).alias(name) for name, c in totals.items()]))
     so_far = Window.partitionBy("channel_id").orderBy("day")        # one row per day by now
     days = days.select("channel_id", "day", *[F.last(name, ignorenulls=True).over(so_far).alias(name) for name in totals])
@@ -45,7 +46,7 @@ def quota_by_day(attempts: DataFrame, daily_limit: int) -> DataFrame:
     attempt by attempt, so no task has to order a whole day.
     """
     once = (attempts.dropDuplicates(["attempt_id"]).withColumn("units", F.coalesce("quota_units", F.lit(0)).cast("long"))
-            .withColumn("day", F.to_date(F.from_utc_timestamp("sent_at", PACIFIC)))
+            .withColumn("day", F.to_date(F.convert_timezone(F.current_timezone(), F.lit(PACIFIC), F.col("sent_at").cast("timestamp_ntz"))))
             .withColumn("minute", F.date_trunc("minute", "sent_at")))
 
     def units_of(condition):
