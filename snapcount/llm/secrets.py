@@ -3,7 +3,8 @@ r"""Finding secrets in text: known forms by pattern, others by how random they l
 Credentials in a known form (assigned to a telling name, cloud access keys, long
 hexadecimal strings) are found by patterns.  Other long tokens are judged by two
 Markov models of characters, one of random strings and one of ordinary
-identifiers; a token whose log-likelihood ratio is high is a secret too.
+identifiers; a token is a secret too if some stretch of it, such as the end of a
+path, has a high log-likelihood ratio.
 Everything runs as built-in SQL functions.
 """
 
@@ -66,27 +67,28 @@ def _prepared(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _pair_places(token: Column) -> Column:
     """Table places of a token's pairs of neighbouring characters."""
     n = len(ALPHABET)
-    place = lambda at: F.instr(F.lit(ALPHABET), F.substr(token, at, F.lit(1))) - 1
-    return F.transform(F.sequence(F.lit(1), F.length(token) - 1), lambda i: place(i) * n + place(i + 1))
+    places = F.transform(F.filter(F.split(token, ""), lambda c: c != ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
+    return _bound(places, lambda p: F.zip_with(F.slice(p, 1, F.size(p) - 1), F.slice(p, 2, F.size(p) - 1), lambda a, b: a * n + b))
 
 
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios, random over ordinary, of each character following another.
 
     ``samples``: token, secret (boolean).  Where samples are few, the random model falls back on all
-    characters being equally likely, the ordinary one on how often each occurs; a fifth of its weight
-    is equal for all, so that no single character decides.
+    characters being equally likely, the ordinary one on how often each occurs.  Known secrets are mostly
+    hexadecimal, so half of the random model's weight is equal for all characters; a twentieth of the
+    ordinary one's is, so that no single character decides.
     """
     n = len(ALPHABET)
     known = samples.where(F.length("token") > 1).select("secret", F.explode(_pair_places(F.col("token"))).alias("pair"))
     counts = {(r.secret, r.pair): r["count"] for r in known.where("pair >= 0").groupBy("secret", "pair").count().collect()}
     single = [sum(counts.get((False, first * n + c), 0) for first in range(n)) for c in range(n)]
-    usual = [0.2 / n + 0.8 * (s + 1) / (sum(single) + n) for s in single]
+    usual = [0.05 / n + 0.95 * (s + 1) / (sum(single) + n) for s in single]
     ratios = []
     for first in range(n):
         random, ordinary = ([counts.get((secret, first * n + c), 0) for c in range(n)] for secret in (True, False))
-        # 20 occurrences of each pair keep a few known secrets from teaching their own letters.
-        ratios += [log((r + 20) / (sum(random) + 20 * n)) - log(0.2 / n + 0.8 * (o + 20 * u) / (sum(ordinary) + 20))
+        # 20 characters in advance keep a few samples from teaching their own letters.
+        ratios += [log(0.5 / n + 0.5 * (r + 20 / n) / (sum(random) + 20)) - log(0.05 / n + 0.95 * (o + 20 * u) / (sum(ordinary) + 20))
                    for r, o, u in zip(random, ordinary, usual)]
     return ratios
 
@@ -96,12 +98,13 @@ def _sample(secret: bool, token: Column) -> Column:
 
 
 def samples_from(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Labelled samples out of the documents themselves: secrets in a known form, and long words without a digit."""
+    """Labelled samples out of the documents themselves: secrets in a known form, and long tokens of whole words and numbers."""
     secret = F.concat(*[F.when(F.col(f"may_{kind}"), F.regexp_extract_all("text", F.lit(pattern), F.lit(group)))
                         .otherwise(F.array().cast("array<string>")) for kind, pattern, group, _ in FORMS])
     rows = _prepared(docs, id_col, text_col).select("long", secret.alias("secret"))
-    labelled = [F.transform(F.filter(name, wanted), partial(_sample, flag))
-                for name, flag, wanted in (("secret", True, lambda t: F.length(t) >= 12), ("long", False, lambda t: ~t.rlike("[0-9]")))]
+    known = F.filter("secret", lambda t: F.length(t) >= 12)
+    others = F.filter("long", lambda t: ~t.rlike("[A-Za-z][0-9]|[0-9][A-Za-z]"))
+    labelled = [F.transform(tokens, partial(_sample, flag)) for tokens, flag in ((known, True), (others, False))]
     return rows.select(F.explode(F.concat(*labelled)).alias("sample")).select("sample.*")
 
 
@@ -111,8 +114,8 @@ def find_secrets(docs: DataFrame, ratios: list[float], least: float = 10.0, id_c
     Returns one row per input row: the id, ``n_assign``, ``n_access``,
     ``n_hex`` and ``n_random``, ``base_sha256`` (digest of the spans in known
     forms) and ``spans``: ``kind:start:end`` of all spans by start, joined by
-    commas, counted in code points with the end exclusive.  Tokens whose summed
-    log-likelihood ratio is at least ``least`` and that hold letters and digits
+    commas, counted in code points with the end exclusive.  Tokens with a letter of
+    which some stretch has a summed log-likelihood ratio of at least ``least``
     are ``random`` spans unless a known form covers part of them.  A null text is
     an empty one; ids may repeat or be null; other columns are ignored.
     """
@@ -124,8 +127,12 @@ def find_secrets(docs: DataFrame, ratios: list[float], least: float = 10.0, id_c
         return lambda match: F.length(F.regexp_extract(match, pattern, group)) >= size
 
     def looks_random(token):
-        score = F.aggregate(_pair_places(token), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
-        return token.rlike("[A-Za-z].*[A-Za-z]") & token.rlike("[0-9].*[0-9]") & (score >= least)
+        # The best stretch ends somewhere: the sum up to each place starts anew wherever it falls below 0.
+        def step(state, pair):
+            run = F.greatest(state["run"] + F.get(table, pair), F.lit(0.0))
+            return F.struct(run.alias("run"), F.greatest(state["best"], run).alias("best"))
+        start = F.struct(F.lit(0.0).alias("run"), F.lit(0.0).alias("best"))
+        return token.rlike("[A-Za-z]") & (F.aggregate(_pair_places(token), start, step, lambda s: s["best"]) >= least)
 
     found = rows.select("id", *[_spans(text, place, kind, pattern, long_enough(pattern, group, size), F.col(f"may_{kind}")).alias(kind)
                                 for place, (kind, pattern, group, size) in enumerate(FORMS)],
