@@ -24,14 +24,17 @@ RULES = (
     ("n_dup_lines / n_lines", (0.0, 0.1), (0.0, 0.3)),
     ("n_repeat_words / n_words", (0.0, 0.2), (0.0, 0.4)),
     ("n_distinct / sqrt(n_words)", (4.0, 1e9), (2.5, 1e9)),
+    ("n_marks / word_chars", (0.0, 0.08), (0.0, 0.15)),
+    ("n_lone / n_words", (0.0, 0.1), (0.0, 0.3)),
 )
 
-#: Share of good documents on which a rule may vote poor.
-MISTAKES = 0.001
-#: Share of poor documents on which a rule votes good at least.
-BLIND = 0.8
+#: What is expected of a rule before any votes are seen: how often it gives each vote on good and on poor documents.
+EXPECTED = ({1: 0.9, 0: 0.08, -1: 0.02}, {1: 0.5, 0: 0.2, -1: 0.3})
+#: Documents that this expectation counts for.
+WEIGHT = 20
 
 _SPACE = r"[\x20\x09-\x0D]+"
+_MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def _without(column: str, characters: str) -> Column:
@@ -54,7 +57,8 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = rows.select(
         "id", F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         _without("text", "#*$%&|<>").cast("long").alias("n_symbols"), _without("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("n_upper"),
-        _without("text", "!").alias("n_shouts"), F.size("lines").alias("n_lines"),
+        _without("text", "!").alias("n_shouts"), _without("text", _MARKS).alias("n_marks"),
+        F.size(F.filter("words", lambda w: F.length(w) == 1)).alias("n_lone"), F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.size(F.array_distinct("words")).alias("n_distinct"), F.sort_array(runs).alias("runs"))
     repeated = F.expr("""array_sort(filter(transform(runs, (r, i) -> if(
@@ -74,24 +78,21 @@ def learn(patterns: dict[tuple, int], rounds: int = 50) -> tuple[float, list[dic
     """Share of good documents, and per rule and vote the log odds that it adds for good.
 
     Expectation maximisation over vote patterns; how often a rule gives each vote is learnt apart for
-    good and for poor documents.  It starts from documents being good unless a rule votes poor, and a
-    rule never counts as voting poor on more than ``MISTAKES`` of the good ones, nor as voting good on
-    less than ``BLIND`` of the poor ones, since each rule knows one fault of many.
+    good and for poor documents.  It starts from documents being good unless a rule votes poor.  A rule
+    whose poor votes others seldom share then turns out to be mistaken on good documents.
     """
     n_rules = len(next(iter(patterns), ()))
     good = {p: 0.1 if -1 in p else 0.9 for p in patterns}
     share, odds = 0.8, [{v: 0.0 for v in (-1, 0, 1)} for _ in range(n_rules)]
     for _ in range(rounds if patterns else 0):
-        totals = [sum(n * part(good[p]) for p, n in patterns.items()) for part in (float, lambda g: 1 - g)]
-        share = min(max((totals[0] + 8) / (sum(totals) + 10), 0.01), 0.99)
+        parts = [{p: n * good[p] for p, n in patterns.items()}, {p: n * (1 - good[p]) for p, n in patterns.items()}]
+        totals = [sum(part.values()) for part in parts]
+        share = (totals[0] + 8) / (sum(totals) + 10)
         for rule in range(n_rules):
             for v in (-1, 0, 1):
-                in_good = sum(n * good[p] for p, n in patterns.items() if p[rule] == v)
-                in_poor = sum(n * (1 - good[p]) for p, n in patterns.items() if p[rule] == v)
-                # A few votes in advance: good documents get good votes, poor ones any.
-                often = (in_good + (3 if v > 0 else 0.5)) / (totals[0] + 4)
-                odds[rule][v] = log(min(often, MISTAKES) if v < 0 else often) \
-                    - log(max((in_poor + 2) / (totals[1] + 6), BLIND if v > 0 else 0))
+                often = [(sum(n for p, n in part.items() if p[rule] == v) + WEIGHT * expected[v]) / (total + WEIGHT)
+                         for part, total, expected in zip(parts, totals, EXPECTED)]
+                odds[rule][v] = log(often[0]) - log(often[1])
         good = {p: 1 / (1 + exp(-log(share / (1 - share)) - sum(o[v] for o, v in zip(odds, p)))) for p in patterns}
     return share, odds
 
