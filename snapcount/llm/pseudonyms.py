@@ -10,6 +10,8 @@ Everything runs as built-in SQL functions.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from snapcount.llm.store import landed
@@ -17,11 +19,14 @@ from snapcount.llm.store import landed
 ROUNDS = 8
 _LOWER, _UPPER, _DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 
+#: Country codes of phone numbers: zones with one digit, then codes with two; all others have three.
+_COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 #: Kinds in the order in which they are looked for: name and pattern.
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "card": r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9A-Za-z])",
+    "card": r"(?<![0-9A-Za-z+])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9A-Za-z])",
     "ip": rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9])",
     "date": r"(?<![0-9/-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9/-])",
     "identity": r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
@@ -136,8 +141,8 @@ def _plain_number(kind: str):
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays."""
-    code = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[^0-9])", 0)
+    """The country code stays; however a number is spaced, its digits become the same ones."""
+    code = F.regexp_extract(value, _COUNTRY, 0)
     return _with(code, lambda c: F.concat(c, _plain_number("phone")(F.substr(value, F.length(c) + 1, F.length(value)), key)))
 
 
@@ -152,8 +157,10 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     ``n_phone``, the values found.  Numbers that fail their check (card check
     digit, calendar) stay as they are and count too.  Mail addresses keep their
     domain, phone numbers their country code.  Ids may repeat or be null; other
-    columns are ignored.
+    columns are ignored.  An empty key is an error.
     """
+    if not key:
+        raise ValueError("pseudonyms need a key: without one, anybody could undo them")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     for kind, pattern in KINDS.items():
         possible = F.col("text").contains("@") if kind == "email" else F.col("text").rlike("[0-9][0-9() ./-]{5}")
@@ -171,5 +178,8 @@ def _all_replaced(kind: str, key: str) -> Column:
 
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace personal data in all documents, with the key from ``spark.snapcount.pseudonym.key``."""
-    return pseudonymise(landed(spark, tables_dir, "documents"), spark.conf.get("spark.snapcount.pseudonym.key", "unset"))
+    """Replace personal data in all documents, with the key from ``spark.snapcount.pseudonym.key``.
+
+    Where that is unset, a random key is drawn and forgotten: pseudonyms then agree within this result only, and nobody can undo them.
+    """
+    return pseudonymise(landed(spark, tables_dir, "documents"), spark.conf.get("spark.snapcount.pseudonym.key", None) or token_hex(32))
