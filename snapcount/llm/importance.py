@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from snapcount.llm.rejects import text_hash, without
 from snapcount.llm.store import landed, stored
 from snapcount.llm.words import hash_runs, hash_words, spaced_words
 
@@ -97,7 +98,8 @@ def _weigh(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]
             against = ratios[:, ngrams(text.as_py())].sum(axis=1, dtype=np.float64)
             top = against.max()
             weights.append(-top - np.log(np.exp(against - top) @ shares))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights, pa.float64())], ["id", "log_weight"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(weights, pa.float64())],
+                                         ["id", "text_hash", "log_weight"])
 
 
 def fit(docs: DataFrame, labels: DataFrame, kinds: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,31 +150,38 @@ def _wanted(rows: DataFrame, held_out: DataFrame) -> int:
     return rows.where(step > cut).count()
 
 
-def importance(docs: DataFrame, labels: DataFrame, kinds: int, keep: int | None = None, seed: int = 0,
-               id_col: str = "doc_id", text_col: str = "text", kind_col: str = "kind") -> DataFrame:
-    """Weigh all documents and draw ``keep`` of them by their weights.
-
-    ``labels`` gives some documents' kind: 1 for target text, 2 to ``kinds`` for
-    other sorts.  Returns one row per input row: the id, ``log_weight`` and
-    ``kept``.  Without ``keep``, as many are drawn as lie above the weight that
-    parts labelled documents best which the models haven't seen.  Null and empty texts weigh 0 in logs, like average raw text.
-    Without any labels all weights are equal and all documents are kept.  Rows with the same id and text
-    get the same verdict, and ties at the cut are kept.
-    """
+def _drawn(docs: DataFrame, labels: DataFrame, kinds: int, keep: int | None, seed: int,
+           id_col: str, text_col: str, kind_col: str) -> DataFrame:
+    """(id, text_hash, log_weight, kept) of all documents."""
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), text_hash(text_col).alias("text_hash"))
     labels = (labels.where(F.col(kind_col).between(1, kinds) & F.col(id_col).isNotNull())
               .groupBy(F.col(id_col).alias("id")).agg(F.max(kind_col).alias("kind")))
     held_out = F.pmod(F.xxhash64("id", F.lit("held out")), F.lit(HELD_OUT)) == 0
     ratios, shares = fit(texts, labels if keep is not None else labels.where(~held_out), kinds)
     model = spark.sparkContext.broadcast((ratios, shares))
-    schema = f"id {dict(texts.dtypes)['id']}, log_weight double"
+    schema = f"id {dict(texts.dtypes)['id']}, text_hash long, log_weight double"
     noise = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) / F.lit(2.0 ** 53) + F.lit(2.0 ** -54)
     rows = stored(texts.mapInArrow(partial(_weigh, model=model), schema)
                   .withColumn("draw", F.col("log_weight") - F.log(-F.log(noise))), "weights")
     if keep is None:
         keep = _wanted(rows, labels.where(held_out))
-    return rows.select(F.col("id").alias(id_col), "log_weight", (F.col("draw") >= _cut(rows, keep)).alias("kept"))
+    return rows.select("id", "text_hash", "log_weight", (F.col("draw") >= _cut(rows, keep)).alias("kept"))
+
+
+def importance(docs: DataFrame, labels: DataFrame, kinds: int, keep: int | None = None, seed: int = 0,
+               id_col: str = "doc_id", text_col: str = "text", kind_col: str = "kind") -> DataFrame:
+    """Weigh all documents and draw ``keep`` of them by their weights.
+
+    ``labels`` gives some documents' kind: 1 for target text, 2 to ``kinds`` for
+    other sorts.  Returns one row per input row: the id, ``log_weight`` and
+    ``kept``.  Without ``keep``, as many are drawn as lie above the weight that
+    parts labelled documents best which the models haven't seen.  Null and empty texts weigh 0 in logs, like average raw text.
+    Without any labels all weights are equal and all documents are kept.  Rows with the same id and text
+    get the same verdict, and ties at the cut are kept.
+    """
+    return (_drawn(docs, labels, kinds, keep, seed, id_col, text_col, kind_col)
+            .select(F.col("id").alias(id_col), "log_weight", "kept"))
 
 
 def _cut(rows: DataFrame, keep: int) -> float:
@@ -206,5 +215,4 @@ def chosen_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_unlikely(docs: DataFrame, labels: DataFrame, kinds: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that are drawn, with all their columns."""
-    gone = importance(docs, labels, kinds, id_col=id_col, text_col=text_col).where("not kept").select(id_col).distinct()
-    return docs.join(gone, id_col, "left_anti")
+    return without(docs, _drawn(docs, labels, kinds, None, 0, id_col, text_col, "kind").where("not kept"), id_col, text_col)

@@ -32,6 +32,8 @@ SKETCH = 64
 SKETCH_BITS = 34
 #: 64-bit words of the parity map, which bounds from below in how many shingles two sets differ.
 PARITY = 8
+#: Shares that the copies of one text are dealt into, so that no task gets them all.
+SHARES = 64
 
 _SIGNED = ("id long, n_shingles long, set_high long, set_low long, sketch_high long, sketch_low long, "
            "rows array<long>, columns array<long>, parity array<long>")
@@ -117,10 +119,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5,
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     signed = stored(texts.mapInArrow(partial(_sign, words=words), _SIGNED), "signatures")
 
-    # Equal sets are one item; the smallest id stands for them.
+    # Equal sets are one item; the smallest id stands for them.  There may be any number of them, so they are
+    # counted and later joined by share: a set has at most as many rows in ``shares`` as there are shares.
     whole = ["set_high", "set_low"]
-    classes = (signed.where("n_shingles > 0 and id is not null").groupBy(*whole)
-               .agg(F.min("id").alias("twin"), F.count("*").alias("copies")))
+    share = F.pmod(F.xxhash64("id"), F.lit(SHARES)).alias("share")
+    shares = stored(signed.where("n_shingles > 0 and id is not null").groupBy(*whole, share)
+                    .agg(F.min("id").alias("twin"), F.count("*").alias("copies")), "copies")
+    classes = shares.groupBy(*whole).agg(F.min("twin").alias("twin"), F.sum("copies").alias("copies"))
     items = stored(signed.join(classes.select(F.col("twin").alias("id")), "id", "left_semi").where("n_shingles > 0")
                    .select("id", "rows", "columns", "n_shingles", "sketch_high", "sketch_low", "parity"), "distinct")
 
@@ -151,7 +156,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5,
     twins = (classes.join(groups, F.col("twin") == F.col("id"), "left")
              .where("copies > 1 or parent is not null")
              .select(*whole, F.coalesce("parent", "twin").alias("component_id")))
-    return (signed.select("id", "n_shingles", *whole).join(twins, whole, "left")
+    twins = shares.select(*whole, "share").join(twins, whole)
+    return (signed.select("id", "n_shingles", *whole, share).join(twins, [*whole, "share"], "left")
             .select(F.col("id").alias(id_col), "n_shingles",
                     F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapcount.llm.decontamination import benchmark_overlap, drop_contaminated
-from snapcount.llm.importance import importance, shared_votes
+from snapcount.llm.importance import drop_unlikely, importance, shared_votes
 from snapcount.llm.mixing import mixed_documents, sampled_copies, target_words
 from snapcount.llm.token_records import framed, read_token_records, token_records, unframed, write_token_records
 from tests.llm.conftest import prose
@@ -71,6 +71,13 @@ def test_overlap_of_odd_tables(spark, documents):
     assert drop_contaminated(clashing, bench).columns == clashing.columns
 
 
+def test_contaminated_rows_without_an_id_or_with_a_shared_one(spark, documents):
+    bench = spark.createDataFrame([(1, "solo")], BENCHMARK)
+    rows = [(None, "solo", None), (None, "clean words", None), (None, None, None), (7, "solo", "s"), (7, "other words", "s"), (7, "solo", "t")]
+    kept = drop_contaminated(documents(rows), bench).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == [(7, "other words"), (None, "clean words"), (None, None)]
+
+
 def test_targets():
     assert target_words({"b": 100, "a": 100, None: 100}, (5, 2, 1), 3) == {"a": 187.5, "b": 75.0, None: 37.5}
     capped = target_words({"a": 10, "b": 500, "c": 490}, (5, 2, 1), 3)
@@ -164,3 +171,13 @@ def test_only_near_copies_share_a_vote(spark, documents):
     docs = documents([*texts, texts[0], texts[0] + " more"]).select(F.col("doc_id").alias("id"), "text")
     got = {r.id: r.vote for r in shared_votes(docs, docs.select("id", F.lit(1).alias("kind")), 1).collect()}
     assert got == {i: 1 / 3 if i in (0, 20, 21) else 1.0 for i in range(22)}
+
+
+def test_unlikely_documents_without_an_id_are_dropped(spark, documents):
+    good = [(i, " ".join(prose(i, 80)), "s") for i in range(300)]
+    poor = [(i, "zq zx " * 40 + f"zj{i}", "s") for i in range(300, 600)]
+    labels = spark.createDataFrame([(i, 1 if i < 300 else 2) for i in range(600)], "doc_id long, kind int")
+    docs = documents([*good, *poor, (None, "zq zx " * 40 + "zj7", "s"), (None, good[0][1], "s")])
+    kept = drop_unlikely(docs, labels, 2)
+    assert kept.columns == docs.columns
+    assert [r.text for r in kept.where("doc_id is null").collect()] == [good[0][1]]
