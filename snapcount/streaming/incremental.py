@@ -158,11 +158,11 @@ class BatchFolders:
 
 def landing_stream(spark: SparkSession, folder: str, schema: T.StructType,
                    pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
-    """A stream of landed Parquet files in ``folder`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A stream of what landed in ``folder`` under names that match ``pattern``: Parquet files, or folders of them."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{{{pattern}}}")    # braces: a plain name is a pattern too
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, name: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from snapcount.functions import utc_hour
 from snapcount.schemas import VIDEO_POLLS, VIDEO_STATS_COLUMNS
-from snapcount.sources.tables import video_polls
+from snapcount.sources.tables import read_table, video_polls
 from snapcount.streaming import jobs as streams
 from snapcount.streaming.incremental import IncrementalLoad
 from tests.sqlcheck import assert_same
@@ -48,6 +48,15 @@ def test_three_landings_with_restarts(spark, tmp_path, tiny_dir, job, sql):
     assert_same(result, sql, tiny_dir)
 
 
+@pytest.mark.parametrize("job,sql", [
+    (streams.stream_dedupe, streams.STREAM_DEDUPE_SQL),
+], ids=lambda x: getattr(x, "__name__", "sql"))
+def test_a_table_may_be_a_folder_of_files(spark, tmp_path, tiny_dir, job, sql):
+    for name in ("video_polls", "detail_responses"):
+        read_table(spark, tiny_dir, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert_same(job(spark, str(tmp_path)), sql, tiny_dir)
+
+
 def test_replayed_batch_is_not_loaded_twice(spark, tmp_path, tiny_dir):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     video_polls(spark, tiny_dir).write.parquet(landing)
