@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapcount.functions import utc_hour
+from snapcount.plans.ingest import PARSED_DETAILS_SQL
 from snapcount.schemas import VIDEO_POLLS, VIDEO_STATS_COLUMNS
 from snapcount.sources.tables import read_table, video_polls
 from snapcount.streaming import jobs as streams
@@ -50,6 +51,7 @@ def test_three_landings_with_restarts(spark, tmp_path, tiny_dir, job, sql):
 
 @pytest.mark.parametrize("job,sql", [
     (streams.stream_dedupe, streams.STREAM_DEDUPE_SQL),
+    (streams.stream_ingest_responses, PARSED_DETAILS_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_a_table_may_be_a_folder_of_files(spark, tmp_path, tiny_dir, job, sql):
     for name in ("video_polls", "detail_responses"):
