@@ -45,6 +45,15 @@ def test_inferred_read_widens_integers(spark, tmp_path):
     assert back.select(*df.columns).exceptAll(df).count() == 0
 
 
+def test_a_large_history_is_cut_into_files(spark, tmp_path, monkeypatch):
+    """A task reads a whole file, so no file may grow with the history."""
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 3, raising=False)
+    df, path = rows(spark).coalesce(1), tmp_path / "history"
+    csv_files.append_history(df, str(path))
+    assert len(list(path.glob("part-*.csv"))) == 3
+    assert csv_files.read_csv_inferred(spark, str(path)).select(*df.columns).exceptAll(df).count() == 0
+
+
 def test_jdbc_append_twice_doubles_rows(spark):
     df = rows(spark)
     df = df.unionByName(df.limit(1).withColumn("video_id", F.lit(None).cast("string")))
