@@ -54,11 +54,11 @@ def spans(known: DataFrame) -> DataFrame:
                        F.coalesce("value__lag1", "value").alias("from"), F.col("value").alias("to"))
 
 
-def between(moment: Column) -> Column:
-    """The total at a moment (in seconds) within a row of :func:`spans`."""
-    part = F.try_divide((moment - F.col("start")).cast("double"), (F.col("end") - F.col("start")).cast("double"))
-    return F.when(moment == F.col("end"), F.col("to").cast("double")).otherwise(
-        F.col("from") + (F.col("to") - F.col("from")) * part)
+def between(moment: Column, prefix: str = "") -> Column:
+    """The total at a moment (in seconds) within a row of :func:`spans`, whose columns may carry a prefix."""
+    start, end, first, last = (F.col(prefix + name) for name in ("start", "end", "from", "to"))
+    part = F.try_divide((moment - start).cast("double"), (end - start).cast("double"))
+    return F.when(moment == end, last.cast("double")).otherwise(first + (last - first) * part)
 
 
 def _on_the_hour(known: DataFrame, name: str) -> DataFrame:
@@ -96,11 +96,22 @@ def views_at_age(polls: DataFrame, ages: dict[str, int]) -> DataFrame:
 
     An unknown age is NULL.
     """
-    rows = spans(known_counts(polls, "view_count", misread_zeros=True)).join(published(polls), "video_id")
-    moments = {name: F.unix_seconds("publish_date") + age for name, age in ages.items()}
-    within = {name: (m >= F.col("start")) & (m <= F.col("end")) for name, m in moments.items()}
-    return (rows.where(reduce(or_, within.values())).groupBy("video_id", "publish_date")
-            .agg(*[F.max(F.when(within[name], between(m))).alias(name) for name, m in moments.items()]))
+    rows = (known_counts(polls, "view_count", misread_zeros=True).join(published(polls), "video_id")
+            .withColumn("seconds", F.unix_seconds("time")))
+    # Only the known counts next to each moment matter; aggregates find them without sorting a video's history.
+    found = []
+    for name, age in ages.items():
+        moment, seconds = F.unix_seconds("publish_date") + age, F.col("seconds")
+        before, after = seconds < moment, seconds > moment
+        found += [F.max(F.when(seconds == moment, F.col("value"))).alias(f"{name}_at"),
+                  F.max(F.when(before, seconds)).alias(f"{name}_start"), F.min(F.when(after, seconds)).alias(f"{name}_end"),
+                  F.max_by("value", F.when(before, F.col("time"))).alias(f"{name}_from"),
+                  F.min_by("value", F.when(after, F.col("time"))).alias(f"{name}_to")]
+    near = rows.groupBy("video_id", "publish_date").agg(*found)
+    views = {name: F.coalesce(F.col(f"{name}_at").cast("double"), between(F.unix_seconds("publish_date") + age, f"{name}_"))
+             for name, age in ages.items()}
+    return (near.select("video_id", "publish_date", *[v.alias(name) for name, v in views.items()])
+            .where(reduce(or_, [F.col(name).isNotNull() for name in ages])))
 
 
 def _running_median(uploads: pd.DataFrame) -> pd.DataFrame:

@@ -31,6 +31,15 @@ def test_hours_between_uneven_polls(spark):
                      ("on the hour", 1, 5.0, None, 5.0)]
 
 
+def test_views_at_an_age_need_no_sorted_history(spark):
+    day = 24 * 60
+    rows = polls(spark, [(day - 60, "between", 10, 0), (day + 60, "between", 30, 0), (day + 90, "between", 90, 0),
+                         (5, "at", 3, 0), (day, "at", 7, 0), (day, "at", 8, 0), (day - 1, "too early", 5, 0), (day + 1, "too late", 5, 0)])
+    found = growth.views_at_age(rows, {"day": growth.DAY})
+    assert {r.video_id: r.day for r in found.collect()} == {"between": 20.0, "at": 8.0}
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.1"])
 def test_forecast_is_no_worse_than_one_ratio_for_all(spark, data_root, folder):
     table = video_polls(spark, os.path.join(data_root, folder))
