@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapcount.operators.payloads import LISTING_CAP, classify, explode_listings
-from snapcount.operators.sequence import previous_rows
+from snapcount.operators.sequence import last_known
 from snapcount.plans.ingest import LISTED_IDS_SQL, USABLE_BODY_SQL
 from snapcount.sources.tables import listing_responses, video_polls
 
@@ -43,46 +43,56 @@ def known_counts(polls: DataFrame, column: str, misread_zeros: bool = False) ->
             .where((F.col("value") != 0) | F.col("_start").isNull() | (F.col("time") < F.col("_start"))).drop("_start"))
 
 
-def spans(known: DataFrame) -> DataFrame:
-    """(video_id, start, end, from, to) between neighbouring known counts, times in seconds.
-
-    A video's first known count is a span of no length.
-    """
-    rows = previous_rows(known, "video_id", ["time"], {"time": 1, "value": 1})
-    end = F.unix_seconds("time")
-    return rows.select("video_id", F.coalesce(F.unix_seconds("time__lag1"), end).alias("start"), end.alias("end"),
-                       F.coalesce("value__lag1", "value").alias("from"), F.col("value").alias("to"))
-
-
-def between(moment: Column, prefix: str = "") -> Column:
-    """The total at a moment (in seconds) within a row of :func:`spans`, whose columns may carry a prefix."""
-    start, end, first, last = (F.col(prefix + name) for name in ("start", "end", "from", "to"))
-    part = F.try_divide((moment - start).cast("double"), (end - start).cast("double"))
-    return F.when(moment == end, last.cast("double")).otherwise(first + (last - first) * part)
+def between(moment: Column, start: str, end: str, first: str, last: str) -> Column:
+    """The total at a moment, between the known counts ``first`` at ``start`` and ``last`` at ``end``; times in seconds."""
+    begin, stop, low, high = (F.col(name) for name in (start, end, first, last))
+    part = F.try_divide((moment - begin).cast("double"), (stop - begin).cast("double"))
+    return F.when(moment == stop, high.cast("double")).otherwise(low + (high - low) * part)
 
 
-def _on_the_hour(known: DataFrame, name: str) -> DataFrame:
-    """(video_id, seconds, name) at every full hour within the known counts.
+def _with_known_before(polls: DataFrame) -> DataFrame:
+    """One row per video and poll time, with each counter's known count then (``_to``) and the one before (``_start``, ``_from``).
 
-    A span covers the hours after its start up to its end; the first one, of no length, its own moment.
+    A video's first known count has itself before it.  Without a known count at that time, ``_to`` is NULL.
     """
-    rows = spans(known)
-    after = F.when(F.col("start") == F.col("end"), F.col("start") - 1).otherwise(F.col("start"))
-    first = (F.floor(after / HOUR) + 1) * HOUR
-    hours = F.when(first <= F.col("end"), F.sequence(first, F.col("end"), F.lit(HOUR).cast("long")))
-    return (rows.withColumn("seconds", F.explode(hours))
-            .select("video_id", "seconds", between(F.col("seconds")).alias(name)))
+    rows = (polls.where(F.col("video_id").isNotNull() & F.col("extraction_time").isNotNull())
+            .groupBy("video_id", F.col("extraction_time").alias("time"))
+            .agg(F.max("view_count").alias("views"), F.max("like_count").alias("likes"), F.max("comment_count").alias("comments"))
+            .withColumn("end", F.unix_seconds("time")))
+    # Until a count above zero is seen, zero views are known too; after it they are misread.
+    rows = rows.withColumns({"risen": F.when(F.col("views") > 0, True), "counted": F.when(F.col("views") != 0, F.col("views"))})
+    values = ["views", "counted", "likes", "comments"]
+    rows = rows.withColumns({f"{c}_at": F.when(F.col(c).isNotNull(), F.col("end")) for c in values})
+    rows = last_known(rows, "video_id", ["time"], ["risen", *values, *[f"{c}_at" for c in values]])
+    risen = F.col("risen__before").isNotNull()
+    before = {c: (F.col(f"{c}_at__before"), F.col(f"{c}__before")) for c in ("likes", "comments")}
+    before["views"] = tuple(F.when(risen, F.col(f"counted{s}__before")).otherwise(F.col(f"views{s}__before")) for s in ("_at", ""))
+    now = {"views": F.when(~risen | (F.col("views") != 0), F.col("views")), "likes": F.col("likes"), "comments": F.col("comments")}
+    return rows.select("video_id", "end", *[c for name, (start, first) in before.items() for c in (
+        F.coalesce(start, "end").alias(f"{name}_start"), F.coalesce(first, now[name]).alias(f"{name}_from"),
+        now[name].alias(f"{name}_to"))])
 
 
 def hourly_series(polls: DataFrame) -> DataFrame:
     """One row per video and full UTC hour within its known views: views, views_gained, likes and comments then."""
-    grid = _on_the_hour(known_counts(polls, "view_count", misread_zeros=True), "views")
-    for column, name in (("like_count", "likes"), ("comment_count", "comments")):
-        grid = grid.join(_on_the_hour(known_counts(polls, column), name), ["video_id", "seconds"], "left")
-    rows = grid.withColumn("time", F.timestamp_seconds("seconds"))
-    gained = previous_rows(rows, "video_id", ["time"], {"views": 1})
-    return gained.select("video_id", "time", "views", (F.col("views") - F.col("views__lag1")).alias("views_gained"),
-                         "likes", "comments")
+    names, end, seconds = ("views", "likes", "comments"), F.col("end"), F.col("seconds")
+    rows = _with_known_before(polls)
+    # A known count gives the hours after the one before it up to its own time; the first one, its own moment.
+    after = {c: F.when(F.col(f"{c}_to").isNotNull(), F.col(f"{c}_start") - (F.col(f"{c}_start") == end).cast("long")) for c in names}
+    first = (F.floor(F.least(*after.values()) / HOUR) + 1) * HOUR
+    hours = (rows.withColumn("seconds", F.explode(F.when(first <= end, F.sequence(first, end, F.lit(HOUR).cast("long")))))
+             .select("video_id", "seconds", *[
+                 F.when(seconds > after[c], between(seconds, start=f"{c}_start", end="end", first=f"{c}_from", last=f"{c}_to")).alias(c)
+                 for c in names]))
+    # Each hour also hands its views on to the next one, so no history has to be sorted again for the gain.
+    none = F.lit(None).cast("double")
+    both = hours.select("video_id", F.explode(F.array(
+        F.struct("seconds", *names, none.alias("earlier")),
+        F.struct((seconds + HOUR).alias("seconds"), *[none.alias(c) for c in names], F.col("views").alias("earlier")))).alias("r"))
+    grid = both.select("video_id", "r.*").groupBy("video_id", "seconds").agg(*[F.max(c).alias(c) for c in (*names, "earlier")])
+    return (grid.where(F.col("views").isNotNull())
+            .select("video_id", F.timestamp_seconds("seconds").alias("time"), "views",
+                    (F.col("views") - F.col("earlier")).alias("views_gained"), "likes", "comments"))
 
 
 def published(polls: DataFrame) -> DataFrame:
@@ -108,7 +118,8 @@ def views_at_age(polls: DataFrame, ages: dict[str, int]) -> DataFrame:
                   F.max_by("value", F.when(before, F.col("time"))).alias(f"{name}_from"),
                   F.min_by("value", F.when(after, F.col("time"))).alias(f"{name}_to")]
     near = rows.groupBy("video_id", "publish_date").agg(*found)
-    views = {name: F.coalesce(F.col(f"{name}_at").cast("double"), between(F.unix_seconds("publish_date") + age, f"{name}_"))
+    views = {name: F.coalesce(F.col(f"{name}_at").cast("double"), between(
+        F.unix_seconds("publish_date") + age, *[f"{name}_{part}" for part in ("start", "end", "from", "to")]))
              for name, age in ages.items()}
     return (near.select("video_id", "publish_date", *[v.alias(name) for name, v in views.items()])
             .where(reduce(or_, [F.col(name).isNotNull() for name in ages])))

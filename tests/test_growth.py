@@ -31,6 +31,15 @@ def test_hours_between_uneven_polls(spark):
                      ("on the hour", 1, 5.0, None, 5.0)]
 
 
+def test_hourly_series_sorts_each_history_once(spark):
+    """Zeros are misread only after a greater count; the counters share one pass over the polls."""
+    rows = polls(spark, [(0, "a", 0, 5), (60, "a", 0, None), (120, "a", 60, 0), (150, "a", 0, 0), (180, "a", 90, 30)])
+    found = growth.hourly_series(rows)
+    assert [(r.views, r.views_gained, r.likes) for r in found.orderBy("time").collect()] == [
+        (0.0, None, 5.0), (0.0, 0.0, 2.5), (60.0, 60.0, 0.0), (90.0, 30.0, 30.0)]
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_views_at_an_age_need_no_sorted_history(spark):
     day = 24 * 60
     rows = polls(spark, [(day - 60, "between", 10, 0), (day + 60, "between", 30, 0), (day + 90, "between", 90, 0),
