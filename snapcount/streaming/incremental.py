@@ -126,7 +126,7 @@ class BatchFolders:
         return f"{self.path}/batch_id={batch_id}"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self.part(batch_id))
+        df.write.mode("overwrite").option("compression", "zstd").parquet(self.part(batch_id))
 
     def read_part(self, spark: SparkSession, batch_id: int, schema: T.StructType) -> DataFrame:
         return spark.read.schema(schema).parquet(self.part(batch_id))

@@ -13,7 +13,7 @@ from snapcount.plans.ingest import PARSED_DETAILS_SQL
 from snapcount.schemas import VIDEO_POLLS, VIDEO_STATS_COLUMNS
 from snapcount.sources.tables import read_table, video_polls
 from snapcount.streaming import jobs as streams
-from snapcount.streaming.incremental import IncrementalLoad
+from snapcount.streaming.incremental import BatchFolders, IncrementalLoad
 from tests.sqlcheck import assert_same
 
 
@@ -74,6 +74,12 @@ def test_replayed_batch_is_not_loaded_twice(spark, tmp_path, tiny_dir):
     assert IncrementalLoad(spark, out).stored_rows().count() == first
 
 
+def test_stored_batches_are_compressed_well(spark, tmp_path):
+    folders = BatchFolders(str(tmp_path / "rows"))
+    folders.write(spark.range(3), 0)
+    assert all(f.endswith(".zstd.parquet") for f in spark.read.parquet(folders.part(0)).inputFiles())
+
+
 def test_restart_with_an_hour_in_two_files(spark, tmp_path, odd_dir):
     """The landing is cut inside a landed hour, and rows without an id land out of order."""
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
