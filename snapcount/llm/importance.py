@@ -54,8 +54,8 @@ def ngrams(text: bytes | None) -> np.ndarray:
 
 
 def _copy_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A key per text that close copies mostly share and other texts don't: two minhashes of its runs of five words."""
-    factors = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
+    """A key per text that close copies mostly share and other texts don't: four minhashes of its runs of five words."""
+    factors = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
     for batch in batches:
         keys = []
         for text in batch.column(1):
@@ -63,7 +63,8 @@ def _copy_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             runs = hash_runs(words, min(5, len(words))) if len(words) else np.zeros(1, np.uint64)
             keys.append([(runs * f).min() for f in factors])
         if keys:
-            high, low = np.array(keys, np.uint64).view(np.int64).T
+            keys = np.array(keys, np.uint64)
+            high, low = (keys[:, :2] + keys[:, 2:] * factors[0]).view(np.int64).T
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(high), pa.array(low)], ["id", "high", "low"])
 
 
