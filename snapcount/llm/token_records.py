@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import struct
 import uuid
 from functools import partial
@@ -25,6 +24,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -33,10 +33,8 @@ from snapcount.session import new_run_dir
 
 #: Start of a record file.
 MAGIC = b"tokens\0"
-#: White space before a blank, or a blank at the end; without them, a byte-level tokenizer never joins what a blank divides.
-_WIDE = re.compile(r"\s | \Z")
-#: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Words whose ids a task remembers before it starts afresh, and new words that are encoded together.
+REMEMBERED, TOGETHER = 1_000_000, 50_000
 
 _INDEX = "part int, record long, id long, file string, position long, before long, n_tokens long"
 
@@ -45,20 +43,24 @@ class Encoder:
     """Token ids of texts, as the tokenizer file gives them, as little-endian integers of ``width`` bytes.
 
     A byte-level tokenizer encodes what lies between single blanks on its own, so
-    ids are kept per word and only new words are encoded, together.  Texts with
+    ids are kept per word and only new words are encoded, many together.  Texts with
     wider gaps or a special token's spelling, and other tokenizers, are encoded whole.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        plan = json.loads(self.tokenizer.to_str())
+        plan, vocabulary = json.loads(self.tokenizer.to_str()), self.tokenizer.get_vocab()
         cut = plan["pre_tokenizer"] or {}
         self.by_word = (cut.get("type") == "ByteLevel" and not cut.get("add_prefix_space") and cut.get("use_regex", True)
-                        and not (plan["normalizer"] or plan["truncation"] or plan["post_processor"]))
+                        and not (plan["normalizer"] or plan["truncation"] or plan["post_processor"])
+                        and vocabulary.keys() >= set(pre_tokenizers.ByteLevel.alphabet()))
         self.special = [t["content"] for t in plan["added_tokens"]]
         self.width = 2 if self.tokenizer.get_vocab_size() <= 2 ** 16 else 4
+        #: Bytes that each token stands for: a byte-level token has one character per byte.
+        self.n_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.known: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
@@ -66,25 +68,43 @@ class Encoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words, each with the blank before it, in one go."""
-        found = self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False)
-        blanks = np.cumsum([0] + [len(w) + 1 for w in words])
-        ends = np.searchsorted(np.fromiter((o[0] for o in found.offsets), np.int64, len(found)), blanks[1:])
-        ids, start = np.array(found.ids, f"<u{self.width}").tobytes(), 0
-        for word, end in zip(words, (self.width * ends).tolist()):
+        found = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids, np.int64)
+        word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        ends = self.width * (np.searchsorted(np.cumsum(self.n_bytes[found]), word_ends) + 1)
+        ids, start = found.astype(f"<u{self.width}").tobytes(), 0
+        for word, end in zip(words, ends.tolist()):
             self.known[word] = ids[start:end]
             start = end
 
-    def ids(self, text: str) -> bytes:
-        if not self.by_word or _WIDE.search(text) or any(s in text for s in self.special):
-            return self._whole(text)
-        first, *words = text.split(" ")
+    def ids(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text; a null is an empty text."""
+        texts = pc.fill_null(texts, "")
+        if not self.by_word or not len(texts):
+            yield from (self._whole(text) for text in texts.to_pylist())
+            return
+        split = pc.split_pattern(texts.cast(pa.large_string()), " ")
+        bounds = split.offsets.to_numpy()
+        coded = split.values.dictionary_encode()
+        words, places = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        # A word that is empty or ends in white space may share a gap with the next one.
+        open_ended = np.fromiter((not w or w[-1].isspace() for w in words), bool, len(words))
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        found = [*map(self.known.get, words)]
-        if None in found:
-            self._learn(list({w for w, ids in zip(words, found) if ids is None}))
-            found = map(self.known.__getitem__, words)
-        return (self._whole(first) if first else b"") + b"".join(found)
+        new = [w for w, is_open in zip(words, open_ended.tolist()) if not is_open and w not in self.known]
+        for i in range(0, len(new), TOGETHER):
+            self._learn(new[i:i + TOGETHER])
+        found = pa.array([b"" if is_open else self.known[w] for w, is_open in zip(words, open_ended.tolist())], pa.large_binary())
+        found = found.take(coded.indices)
+        ends, data = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1), memoryview(found.buffers()[2] or b"")
+        gaps = np.concatenate(([0], np.cumsum(open_ended[places]))).tolist()
+        for text, first, end in zip(texts, bounds[:-1].tolist(), bounds[1:].tolist()):
+            text, start, last = text.as_py(), words[places[first]], words[places[end - 1]]
+            if (end - first == 1 or not last or start[-1:].isspace() or gaps[end - 1] > gaps[first + 1]
+                    or any(s in text for s in self.special)):
+                yield self._whole(text)
+            else:
+                yield b"".join((self._whole(start) if start else b"", data[ends[first + 1]:ends[end]],
+                                self._whole(" " + last) if last[-1].isspace() else b""))
 
 
 _ENCODERS: dict[str, Encoder] = {}
@@ -136,8 +156,8 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_i
         if not out:
             out = store.open_output_stream(f"{path}/{name}")
             out.write(head)
-        for part, key, text in zip(*(batch.column(i) for i in range(3))):
-            ids = encoder.ids(text.as_py() or "") + end
+        for part, key, ids in zip(batch.column(0), batch.column(1), encoder.ids(batch.column(2))):
+            ids += end
             record = framed(ids)
             out.write(record)
             rows.append((part.as_py(), number, key.as_py(), name, position, before, len(ids) // encoder.width))

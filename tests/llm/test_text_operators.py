@@ -10,13 +10,14 @@ from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from snapcount.llm.decontamination import benchmark_overlap, drop_contaminated
 from snapcount.llm.importance import drop_unlikely, importance, shared_votes
 from snapcount.llm.mixing import mixed_documents, sampled_copies, target_words
-from snapcount.llm.token_records import framed, read_token_records, token_records, unframed, write_token_records
+from snapcount.llm.token_records import Encoder, framed, read_token_records, token_records, unframed, write_token_records
 from tests.llm.conftest import prose
 
 BENCHMARK = "item_id long, text string"
@@ -124,6 +125,17 @@ def test_token_records_round_trip(spark, documents, tmp_path):
     assert token_records(documents([(None, "x", None), (2, "x", "s"), (2, "x", "s")]), path).count() == 3
 
 
+def test_new_words_of_many_texts_are_encoded_together(monkeypatch):
+    """Made-up texts, some with words that end in white space or start with it, get the ids that they have on their own."""
+    calls, learn = [], Encoder._learn
+    monkeypatch.setattr(Encoder, "_learn", lambda self, words: calls.append(words) or learn(self, words))
+    encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [f"first \nstart{i} middle{i} \nnext{i} end{i}\n" for i in range(50)] + [" x", "x ", "a\n b", "a \n b", None]
+    whole = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, f"<u{encoder.width}").tolist() for ids in encoder.ids(pa.array(texts))] == whole
+    assert len(calls) == 1
+
+
 def test_damaged_records_are_refused():
     import io
     record = framed(b"payload")
