@@ -131,6 +131,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5,
 
     keys = F.expr("""flatten(transform(rows, (r, i) -> transform(columns, (c, j) ->
         struct(i * size(columns) + j as table, xxhash64(r, c) as key))))""")
+    entries = items.select("id", F.explode(keys).alias("at")).select("id", "at.table", "at.key")
 
     def first_table(x, y):
         row, column = (F.coalesce(*[F.when(x(c)[i] == y(c)[i], i) for i in range(SIDE)]) for c in ("rows", "columns"))
@@ -152,7 +153,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5,
         return (pairs.select("a", "b", "text_a", "text_b")
                 .mapInArrow(partial(_confirm, words=words, percent=percent), "a long, b long"))
 
-    groups = linked_groups(items, keys, first_table, close, similar)
+    groups = linked_groups(items, entries, first_table, close, similar)
     twins = (classes.join(groups, F.col("twin") == F.col("id"), "left")
              .where("copies > 1 or parent is not null")
              .select(*whole, F.coalesce("parent", "twin").alias("component_id")))
