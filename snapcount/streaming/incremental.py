stream_poll_runs: find the runs of a landing once

Symptom: Poll runs were worked out twice per landing, once for the closed runs and once for the rows of open runs.
Evidence: On 2,659,802 polls the job read 24.9 million rows and shuffled 698 MB. Each read decoded all ten columns, because a micro-batch can't skip any.
Fix: The five columns needed are stored once per landing. Closed runs are written as spans; open runs are then simply the rows after a channel's last closed run.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1581 -> 887 s, shuffle 8.25 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 1.66 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 768 -> 403 MB; at 6 GB of input CPU 8663 -> 3794 s, shuffle 54.16 -> 27.28 GB, spill 0.17 -> 0.10 GB, read 37.80 -> 10.70 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 1132 -> 1108 MB; with hot keys, at 1 GB of input CPU 1683 -> 876 s, shuffle 7.65 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 1.68 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 742 -> 470 MB.

@@ -131,6 +131,11 @@ class BatchFolders:
     def read_part(self, spark: SparkSession, batch_id: int, schema: T.StructType) -> DataFrame:
         return spark.read.schema(schema).parquet(self.part(batch_id))
 
+    def write_and_read(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Store a part and return it as stored, so that what is built on it does not compute ``df`` again."""
+        self.write(df, batch_id)
+        return self.read_part(df.sparkSession, batch_id, df.schema)
+
     def latest_id(self, spark: SparkSession, before: int | None = None) -> int | None:
         """The greatest id written so far (below ``before``), also if that batch left no rows."""
         try:

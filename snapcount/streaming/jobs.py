@@ -25,8 +25,8 @@ from snapcount.session import new_run_dir
 from snapcount.streaming.incremental import (CHANNELS, VIDEOS, BatchFolders, IncrementalLoad,
                                              landing_stream, run_until_caught_up)
 from snapcount.streaming.watermarks import (batch_max_time, close_runs, first_arrivals,
-                                            keep_behind_watermark, merge_trend, next_watermark,
-                                            spans, trend_rows, trend_sums)
+                                            keep_behind_watermark, landing_hours, merge_trend,
+                                            next_watermark, open_run_rows, trend_rows, trend_sums)
 
 _SEEN = T.StructType([T.StructField("seen_max", T.TimestampType(), True)])
 
@@ -235,6 +235,7 @@ def stream_poll_runs(spark: SparkSession, tables_dir: str, out_dir: str | None =
     State holds only the rows of runs still open; closed runs are emitted.
     """
     base = out_dir or new_run_dir(spark, "stream_poll_runs")
+    landed, hours = BatchFolders(f"{base}/landed"), BatchFolders(f"{base}/hours")
     closed_out, open_rows = BatchFolders(f"{base}/closed"), BatchFolders(f"{base}/open")
     seen = SeenMax(spark, f"{base}/seen")
     cols = ["fetch_id", "channel_id", "video_id", "extraction_time"]
@@ -242,14 +243,16 @@ def stream_poll_runs(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         before = seen.before(batch_id)
-        kept = (keep_behind_watermark(batch, before, delay)
+        # Every use of a micro-batch reads all columns of its files, so the few that are needed are stored once.
+        rows = landed.write_and_read(batch.select(*cols, "landed_at"), batch_id)
+        by_hour = hours.write_and_read(landing_hours(rows), batch_id)
+        kept = (keep_behind_watermark(rows, before, delay, by_hour)
                 .where(F.col("channel_id").isNotNull()).select(*cols))
         if batch_id:
             kept = kept.unionByName(open_rows.read_part(spark, batch_id - 1, schema))
-        after = batch_max_time(batch, before)
-        done, still_open = close_runs(kept, next_watermark(after, delay), RUN_GAP_SECONDS)
-        closed_out.write(spans(done), batch_id)
-        open_rows.write(still_open.select(*cols), batch_id)
+        after = batch_max_time(by_hour, before)
+        closed = closed_out.write_and_read(close_runs(kept, next_watermark(after, delay), RUN_GAP_SECONDS), batch_id)
+        open_rows.write(open_run_rows(kept, closed), batch_id)
         seen.write(after, batch_id)
 
     stream = landing_stream(spark, tables_dir, VIDEO_POLLS, pattern)

@@ -25,17 +25,23 @@ from snapcount.plans.quality import assign_runs
 _HOUR = "_landing_hour"
 
 
-def keep_behind_watermark(rows: DataFrame, seen_max, delay: timedelta) -> DataFrame:
+def landing_hours(rows: DataFrame) -> DataFrame:
+    """Each landing hour with the greatest poll time among its rows."""
+    return rows.groupBy(utc_hour("landed_at").alias(_HOUR)).agg(F.max("extraction_time").alias("extraction_time"))
+
+
+def keep_behind_watermark(rows: DataFrame, seen_max, delay: timedelta, hours: DataFrame | None = None) -> DataFrame:
     """Rows at or after their landing hour's watermark; adds ``_landing_hour``.
 
     ``seen_max`` is the greatest poll time of earlier micro-batches (a Python
-    datetime or None).  The per-hour summary has one row per landing hour in
-    the micro-batch, so its un-partitioned window stays small.
+    datetime or None).  ``hours`` are the :func:`landing_hours` of the rows, if
+    they are stored already.  They have one row per landing hour in the
+    micro-batch, so their un-partitioned window stays small.
     """
     b = rows.withColumn(_HOUR, utc_hour("landed_at"))
-    hours = b.groupBy(_HOUR).agg(F.max("extraction_time").alias("_hmax"))
+    hours = landing_hours(rows) if hours is None else hours
     earlier = Window.orderBy(_HOUR).rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.max("_hmax").over(earlier)
+    prior = F.max("extraction_time").over(earlier)
     if seen_max is not None:
         prior = F.greatest(prior, F.lit(seen_max).cast("timestamp"))
     secs = int(delay.total_seconds())
@@ -86,19 +92,24 @@ def trend_rows(sums: DataFrame) -> DataFrame:
                        F.try_divide("comment_sum", "comment_n").alias("avg_comment_rate"))
 
 
-def close_runs(rows: DataFrame, watermark, gap_seconds: int):
-    """Split rows (open-run rows from state plus new rows) into closed run spans and
-    the rows of runs still open: a run is closed once the watermark is more than
-    ``gap_seconds`` past its end, as no later row can then extend it."""
-    runs = assign_runs(rows, "channel_id", gap_seconds)
-    ends = runs.groupBy("channel_id", "run_start").agg(F.max("extraction_time").alias("_end"))
+def close_runs(rows: DataFrame, watermark, gap_seconds: int) -> DataFrame:
+    """Spans of the closed runs among ``rows`` (open-run rows from state plus new rows):
+    a run is closed once the watermark is more than ``gap_seconds`` past its end, as no
+    later row can then extend it."""
+    runs = spans(assign_runs(rows, "channel_id", gap_seconds))
     if watermark is None:
-        closed_flag = F.lit(False)
-    else:
-        closed_flag = (F.unix_seconds("_end") + F.lit(gap_seconds)
-                       < F.unix_seconds(F.lit(watermark).cast("timestamp")))
-    tagged = runs.join(ends, ["channel_id", "run_start"]).withColumn("_closed", closed_flag)
-    return tagged.where("_closed"), tagged.where(~F.col("_closed"))
+        return runs.where(F.lit(False))
+    return runs.where(F.unix_seconds("run_end") + F.lit(gap_seconds)
+                      < F.unix_seconds(F.lit(watermark).cast("timestamp")))
+
+
+def open_run_rows(rows: DataFrame, closed: DataFrame) -> DataFrame:
+    """The rows of runs still open, given the spans of the closed ones.  A channel's runs
+    close in the order of time, so these are all rows after its last closed run."""
+    ends = closed.groupBy("channel_id").agg(F.max("run_end").alias("_closed_to"))
+    return (rows.join(ends, "channel_id", "left")
+            .where(F.col("_closed_to").isNull() | (F.col("extraction_time") > F.col("_closed_to")))
+            .select(*rows.columns))
 
 
 def spans(run_rows: DataFrame) -> DataFrame:

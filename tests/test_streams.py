@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from snapcount.schemas import VIDEO_POLLS, VIDEO_STATS_COLUMNS
 from snapcount.sources.tables import read_table, video_polls
 from snapcount.streaming import jobs as streams
 from snapcount.streaming.incremental import BatchFolders, IncrementalLoad
+from snapcount.streaming.watermarks import close_runs, open_run_rows
 from tests.sqlcheck import assert_same
 
 
@@ -64,6 +65,35 @@ def test_a_table_may_be_a_folder_of_files(spark, tmp_path, tiny_dir, job, sql):
     assert_same(job(spark, str(tmp_path)), sql, tiny_dir)
 
 
+def counted(spark, polls):
+    """The polls, and an accumulator of how many of their rows were read."""
+    read = spark.sparkContext.accumulator(0)
+
+    def note(channel_id):
+        read.add(1)
+        return channel_id
+
+    return polls.withColumn("channel_id", F.udf(note, "string")("channel_id")), read
+
+
+def test_poll_runs_read_a_micro_batch_once(spark, tmp_path, odd_dir, monkeypatch):
+    polls, read = counted(spark, video_polls(spark, odd_dir))
+    monkeypatch.setattr(streams, "run_until_caught_up", lambda stream, handle, *_: handle(polls, 0))
+    assert_same(streams.stream_poll_runs(spark, odd_dir, str(tmp_path)), streams.STREAM_POLL_RUNS_SQL, odd_dir)
+    assert read.value == video_polls(spark, odd_dir).count()
+
+
+def test_only_rows_after_the_last_closed_run_stay_open(spark):
+    start = datetime(2026, 2, 1)
+    rows = spark.createDataFrame([(i, c, v, start + timedelta(minutes=m)) for i, c, v, m in [
+        (1, "a", "x", 0), (1, "a", "x", 0), (2, "a", None, 20), (3, "a", "x", 60), (4, "a", "y", 81), (5, "b", "z", 79)]],
+        "fetch_id long, channel_id string, video_id string, extraction_time timestamp")
+    closed = close_runs(rows, start + timedelta(minutes=80), 1200)
+    assert [(r.channel_id, r.span_seconds, r.polls, r.videos) for r in closed.collect()] == [("a", 1200, 3, 1)]
+    assert sorted(r.fetch_id for r in open_run_rows(rows, closed).collect()) == [3, 4, 5]
+    assert close_runs(rows, None, 1200).isEmpty()
+
+
 def test_replayed_batch_is_not_loaded_twice(spark, tmp_path, tiny_dir):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     video_polls(spark, tiny_dir).write.parquet(landing)
