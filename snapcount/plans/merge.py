@@ -31,6 +31,7 @@ class StatsMerge:
     def __init__(self, spark: SparkSession, base: str):
         self.spark, self.base = spark, base.rstrip("/")
         self.parts = BatchFolders(f"{self.base}/table")
+        self.near = BatchFolders(f"{self.base}/near")
 
     def _rows(self) -> DataFrame | None:
         """The rows of all parts; ``restated`` marks those that replace a row of an earlier part."""
@@ -70,7 +71,9 @@ class StatsMerge:
             return 0
         polls = new.withColumns({"_kept": F.lit(True), "restated": F.lit(False)})
         if rows is not None:
-            polls = polls.unionByName(self._altered(rows, new).withColumn("restated", F.lit(True)))
+            # Stored first: the enrichment reads its polls twice, and these few are picked from the whole table.
+            near = self.near.write_and_read(self._altered(rows, new), landing_id)
+            polls = polls.unionByName(near.withColumn("restated", F.lit(True)))
         stats = enrich_videos(polls.withColumn("raw", F.struct(*VIDEO_FILL))).where("_kept").drop("_kept")
         last = self.parts.latest_id(self.spark)
         self.parts.write(stats, 0 if last is None else last + 1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from snapcount.plans import merge
 from snapcount.plans.merge import StatsMerge
 from snapcount.schemas import VIDEO_POLLS
 
@@ -27,3 +28,13 @@ def test_a_merge_writes_only_the_rows_it_alters(spark, tmp_path):
     assert len(changes) == merger.table().count() == 41
     assert [changes[i] for i in (17, 50, 18, 19, 51, 52, 119)] == [10, 1, 9, 10, None, None, 1]
     assert spark.read.parquet(merger.parts.part(1)).count() == 5      # three new rows and two after the late one
+
+
+def test_the_table_is_not_searched_again_while_polls_are_enriched(spark, tmp_path, monkeypatch):
+    read, enrich = [], merge.enrich_videos
+    monkeypatch.setattr(merge, "enrich_videos", lambda rows: read.append(rows.inputFiles()) or enrich(rows))
+    merger = StatsMerge(spark, str(tmp_path))
+    merger.merge(polls(spark, [(1, 1, "a", 10), (2, 3, "a", 30), (3, None, None, 5), (3, None, None, 5)]), 0)
+    merger.merge(polls(spark, [(4, 2, "a", 25), (5, 1, None, 6)]), 1)
+    assert {r.fetch_id: r.view_change for r in merger.table().collect()} == {1: 10, 2: 5, 3: 5, 4: 15, 5: 1}
+    assert len(read) == 2 and not [f for f in read[1] if "/table/" in f]
