@@ -108,12 +108,14 @@ def repaired(on_time: DataFrame, state: DataFrame, series: Series, order: Sequen
 
 
 def next_state(rows: DataFrame, state: DataFrame, series: Series, order: Sequence[str] = LANDING_ORDER) -> DataFrame:
-    """Each entity's last two on-time rows and greatest poll time, after the flagged ``rows`` of one step."""
+    """Each entity's last two on-time rows and greatest poll time, after the flagged ``rows`` of one step.
+
+    A late row is older than an on-time one, so the greatest poll time is that of the last on-time row.
+    """
     key, cols = series.key, series.schema.fieldNames()
     tail = last_rows(rows.where("not is_late").select(*cols).unionByName(state.select(*cols)), key, order, 2)
-    seen = (rows.select(key, F.col("extraction_time").alias(_SEEN)).unionByName(state.select(key, _SEEN))
-            .groupBy(key).agg(F.max(_SEEN).alias(_SEEN)))
-    return tail.join(seen, key).select(*state_schema(series).fieldNames())
+    seen = F.max("extraction_time").over(Window.partitionBy(key))
+    return tail.withColumn(_SEEN, seen).select(*state_schema(series).fieldNames())
 
 
 class BatchFolders:

@@ -13,7 +13,7 @@ from snapcount.plans.ingest import PARSED_DETAILS_SQL
 from snapcount.schemas import VIDEO_POLLS, VIDEO_STATS_COLUMNS
 from snapcount.sources.tables import read_table, video_polls
 from snapcount.streaming import jobs as streams
-from snapcount.streaming.incremental import BatchFolders, IncrementalLoad
+from snapcount.streaming.incremental import VIDEOS, BatchFolders, IncrementalLoad, next_state, state_schema
 from snapcount.streaming.watermarks import close_runs, open_run_rows
 from tests.sqlcheck import assert_same
 
@@ -125,6 +125,24 @@ def test_restart_with_an_hour_in_two_files(spark, tmp_path, odd_dir):
     assert load.late_rows().count() + load.stored_rows().count() == polls.count()
 
 
+def test_the_state_is_found_in_one_pass(spark):
+    def at(hour):
+        return None if hour is None else datetime(2026, 2, 1, hour)
+
+    def poll(fetch_id, video, hour):
+        return fetch_id, at(hour), video, "c", "t", None, 1, 1, 1, at(23)
+
+    rows = spark.createDataFrame([(*poll(i, v, h), late) for i, v, h, late in [
+        (4, "a", 5, False), (5, "a", 2, True), (6, "a", None, True), (7, "b", None, False), (7, "b", None, False), (8, "c", 1, True)]],
+        VIDEO_POLLS.simpleString()[7:-1] + ",is_late:boolean")
+    state = spark.createDataFrame([(*poll(i, v, h), at(seen)) for i, v, h, seen in [
+        (1, "a", 3, 4), (2, "a", 4, 4), (3, "c", 9, 9)]], state_schema(VIDEOS))
+    found = next_state(rows, state, VIDEOS)
+    assert sorted((r.video_id, r.fetch_id, r._seen_max) for r in found.collect()) == [
+        ("a", 2, at(5)), ("a", 4, at(5)), ("b", 7, None), ("b", 7, None), ("c", 3, at(9))]
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
+
+
 def test_an_hour_in_two_files_is_judged_as_one(spark, tmp_path):
     """An older poll in the hour's second file isn't late, and changes the newer one of the first file."""
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
